@@ -54,7 +54,7 @@ def local_date_of_offset_text(text: Column | str) -> Column:
     `2021-06-01T00:00:00.000+02:00` gives 2021-06-01.  Converting through an
     instant would give the previous day in a UTC session.
     """
-    return F.try_to_date(F.substring_index(_c(text), "T", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring_index(_c(text), "T", 1), "yyyy-MM-dd")
 
 
 def day_of_week(day: Column | str) -> Column:
