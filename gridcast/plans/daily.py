@@ -21,7 +21,7 @@ from gridcast.functions.timeparse import day_of_week
 from gridcast.operators import metrics as M
 from gridcast.operators import windows as W
 from gridcast.operators.series import ceil_fraction, daily_series, ordered, whole, with_position
-from gridcast.sources.catalog import replace_table, upsert_latest
+from gridcast.sources.catalog import replace_table, source_key, upsert_latest
 from gridcast.sources.tables import read_table
 from gridcast.session import work_path
 
@@ -63,7 +63,7 @@ def daily_values_upsert(spark: SparkSession, folder: str) -> DataFrame:
     loads = (read_table(spark, folder, "daily_values")
              .where(F.col("values").isNotNull())
              .withColumn("month", F.date_format("times", "yyyy-MM")))
-    table = upsert_latest(loads, work_path(spark, "tables", "daily_values_current"),
+    table = upsert_latest(loads, work_path(spark, "tables", "daily_values_current", source_key(folder)),
                           ["feeder_id", "times"], ["loaded_at", "load_id"], ["values", "month"], "month")
     return table.select("feeder_id", "times", "values", "load_id")
 

@@ -15,7 +15,7 @@ from gridcast.functions.timeparse import parse_local_ts
 from gridcast.operators.series import daily_series
 from gridcast.sources import payloads as P
 from gridcast.sources import service
-from gridcast.sources.catalog import replace_table, upsert_latest
+from gridcast.sources.catalog import replace_table, source_key, upsert_latest
 from gridcast.sources.csv_files import export_series_csv, read_series_csv
 from gridcast.sources.tables import read_table
 from gridcast.session import work_path
@@ -64,7 +64,7 @@ def merge_daily_points(points: DataFrame, path: str) -> DataFrame:
 
 def daily_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
     points = P.daily_points(P.classify_daily_payloads(read_table(spark, folder, "daily_payloads")))
-    return merge_daily_points(points, work_path(spark, "tables", "daily_series_from_payloads"))
+    return merge_daily_points(points, work_path(spark, "tables", "daily_series_from_payloads", source_key(folder)))
 
 
 def archive_raw_payloads(payloads: DataFrame, path: str) -> DataFrame:

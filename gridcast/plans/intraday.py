@@ -20,7 +20,7 @@ from gridcast.functions.timeparse import (
 from gridcast.models.ridge import fit_ridge, predict_linear
 from gridcast.operators import readings as R
 from gridcast.operators.series import ordered
-from gridcast.sources.catalog import upsert_latest
+from gridcast.sources.catalog import source_key, upsert_latest
 from gridcast.sources.tables import ACTUAL_READINGS, PLANNED_READINGS, read_table, table_path
 from gridcast.session import work_path
 
@@ -58,7 +58,7 @@ def readings_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
     later delivery rewrites only the days it touches.  Rerunning is idempotent.
     """
     latest = latest_actual(spark, folder).withColumn("day", F.to_date("ts_local"))
-    table = upsert_latest(latest, work_path(spark, "tables", "actual_readings_current"),
+    table = upsert_latest(latest, work_path(spark, "tables", "actual_readings_current", source_key(folder)),
                           R.READING_KEYS, R.ARRIVAL_ORDER, ["ts_local", "dem", "day"], "day")
     return table.select("feeder_id", "ts", "ts_local", "dem", "received_at", "batch_id")
 

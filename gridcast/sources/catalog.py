@@ -34,13 +34,21 @@ def replace_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE,
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     full = f"`{namespace}`.`{name}`"
-    writer = df.write.mode("overwrite").format("parquet")
+    location = work_path(spark, "warehouse", f"{namespace}.db", name)
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(f"{namespace}.{name}")
     return spark.table(full)
 
 
+def source_key(folder: str) -> str:
+    """Short stable key of a landed-table folder, so each source keeps its own persistent tables."""
+    import hashlib
+
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
