@@ -269,3 +269,20 @@ def intraday_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_intraday_regression(spark, table_path(folder, "actual_readings"),
                                    table_path(folder, "planned_readings"),
                                    work_path(spark, "jobs", "intraday_regression"))
+
+
+def planned_vs_actual_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the schedule (pro) and the forecast (pre) were from measured demand, per feeder and hour.
+
+    Current revisions of both feeds are joined on (feeder_id, ts); rows with a
+    measured value count.  mae_* skip rows whose planned value is NULL; bias_pre
+    is the mean of pre - dem (positive when the forecast runs high).
+    """
+    a = latest_actual(spark, folder).where(F.col("dem").isNotNull()).select("feeder_id", "ts", "ts_local", "dem")
+    p = latest_planned(spark, folder).select("feeder_id", "ts", "pro", "pre")
+    j = a.join(p, ["feeder_id", "ts"])
+    return j.groupBy("feeder_id", hour_of_day("ts_local").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(F.abs(F.col("dem") - F.col("pro"))).alias("mae_pro"),
+        F.avg(F.abs(F.col("dem") - F.col("pre"))).alias("mae_pre"),
+        F.avg(F.col("pre") - F.col("dem")).alias("bias_pre"))

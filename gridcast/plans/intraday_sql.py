@@ -140,3 +140,11 @@ f AS (
   FROM j)
 SELECT * FROM f WHERE pro_lag1 > 0
 """
+
+PLANNED_VS_ACTUAL_ERROR_SQL = LATEST_ACTUAL_CTE + """
+SELECT la.feeder_id, CAST(hour(la.ts_local) AS INTEGER) AS hour, count(*) AS n_rows,
+       avg(abs(la.dem - lp.pro)) AS mae_pro, avg(abs(la.dem - lp.pre)) AS mae_pre, avg(lp.pre - la.dem) AS bias_pre
+FROM la JOIN lp ON lp.feeder_id = la.feeder_id AND lp.ts = la.ts
+WHERE la.dem IS NOT NULL
+GROUP BY la.feeder_id, CAST(hour(la.ts_local) AS INTEGER)
+"""

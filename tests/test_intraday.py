@@ -80,3 +80,9 @@ def test_next_step_uses_current_inputs(spark):
     expect = m["intercept"] + m["coef_pro_lag1"] * merged["pro"] + m["coef_pre_lag1"] * merged["pre"] \
         + m["coef_hour"] * merged["hour"]
     np.testing.assert_allclose(merged["prediction"], expect, rtol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_planned_vs_actual_error_matches_sql(spark, folder):
+    path = table_dir(folder)
+    assert_same_rows(intraday.planned_vs_actual_error(spark, path), path, S.PLANNED_VS_ACTUAL_ERROR_SQL)
