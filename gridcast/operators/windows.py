@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.series import ordered
@@ -78,3 +78,49 @@ def moving_average_forecast(df: DataFrame, keys: Sequence[str], ts: str, col: st
     Expects a 0-based position column `pos` (see `with_position`).
     """
     return df.withColumn(yhat, trailing_mean(keys, ts, col, w)).where(F.col(pos) >= w)
+
+
+def global_positions(df: DataFrame, keys: Sequence[str], ts: str, bucket: Column, pos: str = "pos") -> DataFrame:
+    """0-based rank of `ts` within each series without a window over the whole series.
+
+    Rows are counted per (series, bucket), where `bucket` is a coarse,
+    monotone function of `ts` such as its day; the prefix sums of those counts
+    (a small table) give each bucket's offset, and a window per (series,
+    bucket) numbers the rows inside it.  No task ever holds more than one
+    bucket of one series.
+    """
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    numbered = b.withColumn("_r", F.row_number().over(inner) - 1)
+    return (numbered.join(offsets, [*keys, "_bucket"])
+            .withColumn(pos, F.col("_off") + F.col("_r"))
+            .drop("_bucket", "_off", "_r", "_c"))
+
+
+def blocked_trailing_mean(df: DataFrame, keys: Sequence[str], ts: str, col: str, w: int, bucket: Column,
+                          out: str, block_rows: int = 65536) -> DataFrame:
+    """Mean of the `w` previous rows per series, for series too long for one task.
+
+    Positions come from `global_positions`; rows are cut into blocks of
+    `block_rows` consecutive positions and each block's last `w` rows are
+    copied into the next block as a halo, so a window per (series, block) sees
+    every row's predecessors.  The copies are dropped afterwards.  Rows with
+    fewer than `w` predecessors get NULL, as with the plain window.
+    """
+    if block_rows < w:
+        raise ValueError("a block must hold at least the window")
+    p = global_positions(df, keys, ts, bucket, "_pos")
+    blk = (F.col("_pos") / block_rows).cast("long")
+    in_tail = (F.col("_pos") % block_rows) >= block_rows - w
+    copies = F.when(in_tail, F.array(F.struct(blk.alias("b"), F.lit(False).alias("h")),
+                                      F.struct((blk + 1).alias("b"), F.lit(True).alias("h")))) \
+        .otherwise(F.array(F.struct(blk.alias("b"), F.lit(False).alias("h"))))
+    placed = p.select("*", F.inline(copies))
+    frame = Window.partitionBy(*keys, "b").orderBy("_pos").rowsBetween(-w, -1)
+    scored = placed.select("*", F.avg(col).over(frame).alias(out), F.count(col).over(frame).alias("_k"))
+    return (scored.where(~F.col("h"))
+            .withColumn(out, F.when(F.col("_k") == w, F.col(out)))
+            .drop("b", "h", "_k", "_pos"))

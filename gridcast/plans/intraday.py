@@ -19,6 +19,7 @@ from gridcast.functions.timeparse import (
 )
 from gridcast.models.ridge import fit_ridge, predict_linear
 from gridcast.operators import readings as R
+from gridcast.operators import windows as W
 from gridcast.operators.series import ordered
 from gridcast.sources.catalog import source_key, upsert_latest
 from gridcast.sources.tables import ACTUAL_READINGS, PLANNED_READINGS, read_table, table_path
@@ -121,19 +122,21 @@ def zone_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("n").alias("n_readings")))
 
 
-def zone_intraday_moving_average(spark: SparkSession, folder: str, w: int = 6) -> DataFrame:
+def zone_intraday_moving_average(spark: SparkSession, folder: str, w: int = 6,
+                                 block_rows: int = 65536) -> DataFrame:
     """Each zone's intraday MWh series and the mean of its six previous rows.
 
-    The zone series is one row per (zone, interval) after a partial aggregate,
-    so even the largest zone's window runs over one row per interval.
+    The zone series is one row per (zone, interval) after a partial aggregate
+    over its feeders.  The trailing mean then runs per block of consecutive
+    intervals with a six-row halo from the previous block, so no task holds a
+    whole zone, however large the zone or long the span.
     """
     latest = latest_actual(spark, folder).where(F.col("dem").isNotNull())
     z = latest.join(_zone_map(spark, folder), "feeder_id")
     series = z.groupBy("zone_code", "ts_local").agg(F.sum(R.energy_mwh()).alias("mwh"))
-    win = ordered(["zone_code"], "ts_local")
-    out = series.select("*", F.avg("mwh").over(win.rowsBetween(-w, -1)).alias("ma6"),
-                        F.count("mwh").over(win.rowsBetween(-w, -1)).alias("_k"))
-    return out.where(F.col("_k") == w).select("zone_code", "ts_local", "mwh", "ma6")
+    out = W.blocked_trailing_mean(series, ["zone_code"], "ts_local", "mwh", w, F.to_date("ts_local"), "ma6",
+                                  block_rows)
+    return out.where(F.col("ma6").isNotNull()).select("zone_code", "ts_local", "mwh", "ma6")
 
 
 # Default season per reading interval in minutes.

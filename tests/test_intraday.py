@@ -86,3 +86,10 @@ def test_next_step_uses_current_inputs(spark):
 def test_planned_vs_actual_error_matches_sql(spark, folder):
     path = table_dir(folder)
     assert_same_rows(intraday.planned_vs_actual_error(spark, path), path, S.PLANNED_VS_ACTUAL_ERROR_SQL)
+
+
+@pytest.mark.parametrize("block_rows", [6, 7, 50, 100000])
+def test_zone_moving_average_blocks_equal_plain_window(spark, block_rows):
+    folder = table_dir("odd")
+    out = intraday.zone_intraday_moving_average(spark, folder, block_rows=block_rows)
+    assert_same_rows(out, folder, S.ZONE_INTRADAY_MOVING_AVERAGE_SQL)
