@@ -289,3 +289,22 @@ def planned_vs_actual_error(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.abs(F.col("dem") - F.col("pro"))).alias("mae_pro"),
         F.avg(F.abs(F.col("dem") - F.col("pre"))).alias("mae_pre"),
         F.avg(F.col("pre") - F.col("dem")).alias("bias_pre"))
+
+
+def intraday_pooled_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    """One ridge pipeline over every feeder's training rows, saved, reloaded and reported.
+
+    The single-model counterpart of `intraday_ridge_fit`: the feature vector is
+    assembled by MLlib and one penalised regression is fitted over all rows.
+    Returns the row count, the coefficients and the in-sample MAE of the
+    reloaded model.
+    """
+    from gridcast.models.pipeline import coefficients, fit_pooled_ridge, save_model
+
+    train = training_rows(intraday_feature_table(spark, folder)).checkpoint()
+    model = save_model(fit_pooled_ridge(train, RIDGE_FEATURES, "label", reg=RIDGE_PENALTY),
+                       work_path(spark, "models", "intraday_pooled_ridge"))
+    scored = model.transform(train)
+    coefs = coefficients(model, RIDGE_FEATURES)
+    return scored.agg(F.count(F.lit(1)).alias("n_train"), F.avg(F.abs(F.col("label") - F.col("prediction")))
+                      .alias("mae")).select("n_train", *[F.lit(v).alias(k) for k, v in coefs.items()], "mae")

@@ -93,3 +93,20 @@ def test_zone_moving_average_blocks_equal_plain_window(spark, block_rows):
     folder = table_dir("odd")
     out = intraday.zone_intraday_moving_average(spark, folder, block_rows=block_rows)
     assert_same_rows(out, folder, S.ZONE_INTRADAY_MOVING_AVERAGE_SQL)
+
+
+def test_pooled_pipeline_matches_closed_form(spark):
+    from pyspark.sql import functions as F
+
+    from gridcast.models.pipeline import coefficients, fit_pooled_ridge
+    from gridcast.models.ridge import fit_ridge
+
+    train = intraday.training_rows(intraday.intraday_feature_table(spark, table_dir("sf0.001")))
+    train = train.withColumn("all", F.lit(1)).cache()
+    model = fit_pooled_ridge(train, intraday.RIDGE_FEATURES, "label")
+    got = coefficients(model, intraday.RIDGE_FEATURES)
+    closed = fit_ridge(train, ["all"], intraday.RIDGE_FEATURES, "label").first()
+    for k in ("intercept", "coef_pro_lag1", "coef_pre_lag1", "coef_hour"):
+        assert got[k] == pytest.approx(closed[k], rel=1e-4, abs=1e-6)
+    out = intraday.intraday_pooled_ridge(spark, table_dir("sf0.001")).first()
+    assert out["n_train"] == train.count()
