@@ -8,17 +8,12 @@ over DataFrames keyed by feeder (or zone), so the work spreads across a cluster
 with the number of series.
 
 Python code that runs inside Spark tasks (model kernels in ``applyInPandas``)
-is shipped to the workers by value, so executors need no installed copy of the
-package.
+comes from the package itself, which each job ships to the executors once per
+application (`gridcast.session.ship_package`), so executors need no installed
+copy.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 __all__ = ["__version__"]
 __version__ = "0.1.0"

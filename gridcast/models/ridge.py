@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.session import ship_package
+
 
 def _stat_name(kind: str, i: int, j: int | None = None) -> str:
     return f"_{kind}_{i}" if j is None else f"_{kind}_{i}_{j}"
@@ -71,6 +73,7 @@ def fit_ridge(df: DataFrame, keys: Sequence[str], features: Sequence[str], label
               reg: float = 0.1, min_rows: int = 2) -> DataFrame:
     """Model table: keys, n_train, intercept and `coef_<feature>` per series with at least `min_rows` rows."""
     p = len(features)
+    ship_package(df.sparkSession)
     stats = sufficient_statistics(df, keys, features, label).where(F.col("n_train") >= min_rows)
     key_fields = [stats.schema[k] for k in keys]
     schema = T.StructType([*key_fields, T.StructField("n_train", T.LongType()),

@@ -9,8 +9,11 @@ folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +57,47 @@ def ensure_local_dir(path: str) -> None:
     lp = local_path(path)
     if lp is not None:
         os.makedirs(lp, exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def _package_zip() -> tuple[bytes, str]:
+    """The gridcast package as zip bytes and a short content hash."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("gridcast", os.path.relpath(full, root))
+                    zf.writestr(zipfile.ZipInfo(arc, (2020, 1, 1, 0, 0, 0)), open(full, "rb").read())
+    data = buf.getvalue()
+    return data, hashlib.sha1(data).hexdigest()[:12]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable in Python workers, once per Spark application.
+
+    The package is zipped, written below the shared job root and added with
+    `addPyFile`, so task closures refer to package functions by name instead
+    of carrying their code.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    data, digest = _package_zip()
+    path = work_path(spark, "code", f"gridcast-{digest}.zip")
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        out = fs.create(jpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(app)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.session import ship_package
+
 # URL of the daily demand service; area, start and end date are filled in.
 DAILY_URL_PREFIX = "https://energy-data.example.invalid/api/v2/demand/daily?area="
 # URL of the intraday feeds; feed, feeder code and day are filled in.
@@ -93,6 +95,7 @@ def fetch(requests: DataFrame, n_tasks: int, timeout: float = 10.0,
             frame["http_status"] = frame["http_status"].astype("Int32")
             yield frame
 
+    ship_package(requests.sparkSession)
     urls = requests.select("request_url").distinct()
     responses = urls.repartition(n_tasks, "request_url").mapInPandas(run, RESPONSE_SCHEMA)
     return requests.join(responses, "request_url")
