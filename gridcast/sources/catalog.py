@@ -74,9 +74,10 @@ def upsert_latest(
 ) -> DataFrame:
     """Merge `incoming` into the partitioned Parquet table at `path`, latest `order` winning per key.
 
-    Only the partitions present in the increment are read and rewritten.  The
-    merged rows are checkpointed before the overwrite so the job never reads a
-    folder it is replacing.  Returns the whole table as scanned afterwards.
+    Only the partitions present in the increment are read and rewritten.  When
+    the table exists, the merged rows are checkpointed before the overwrite so
+    the job never reads a folder it is replacing.  Returns the whole table as
+    scanned afterwards.
     """
     spark = incoming.sparkSession
     checkpoint_root(spark)
@@ -88,7 +89,10 @@ def upsert_latest(
         touched = incoming.select(partition_col).distinct()
         merged_input = existing.select(*columns).join(touched, partition_col, "left_semi").unionByName(incoming)
     merged = latest_per_key(merged_input, keys, order, [c for c in columns if c not in keys and c not in order])
-    merged = merged.select(*columns).checkpoint(eager=True)
+    merged = merged.select(*columns)
+    if existing is not None:
+        # The merge reads partitions it is about to replace: materialise it first.
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
