@@ -68,11 +68,11 @@ def daily_series_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_raw_payloads(payloads: DataFrame, path: str) -> DataFrame:
-    """Archive every non-null body unchanged, partitioned by UTC fetch date; a rerun replaces."""
+    """Archive every non-null body unchanged, partitioned by UTC fetch date; a rerun replaces the archive."""
     fetched_on = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     rows = payloads.where(F.col("body").isNotNull()).select(
         "payload_id", "feeder_id", fetched_on.alias("fetched_on"), "http_status", "body")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("fetched_on").parquet(path))
     return payloads.sparkSession.read.parquet(path).select(
         "payload_id", "feeder_id", "fetched_on", "http_status", "body")
@@ -80,7 +80,7 @@ def archive_raw_payloads(payloads: DataFrame, path: str) -> DataFrame:
 
 def raw_payload_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive_raw_payloads(read_table(spark, folder, "daily_payloads"),
-                                work_path(spark, "archive", "daily_payloads"))
+                                work_path(spark, "archive", "daily_payloads", source_key(folder)))
 
 
 # --- manifests and fetch ------------------------------------------------------------
