@@ -72,7 +72,8 @@ def archive_raw_payloads(payloads: DataFrame, path: str) -> DataFrame:
     fetched_on = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     rows = payloads.where(F.col("body").isNotNull()).select(
         "payload_id", "feeder_id", fetched_on.alias("fetched_on"), "http_status", "body")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (rows.repartitionByRange("fetched_on", "payload_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("fetched_on").parquet(path))
     return payloads.sparkSession.read.parquet(path).select(
         "payload_id", "feeder_id", "fetched_on", "http_status", "body")

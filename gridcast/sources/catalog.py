@@ -93,7 +93,10 @@ def upsert_latest(
     if existing is not None:
         # The merge reads partitions it is about to replace: materialise it first.
         merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite")
+    # Contiguous ranges of (partition, key) per task: a few files per partition, and a
+    # large partition still spreads over several tasks.
+    (merged.repartitionByRange(partition_col, *keys)
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))

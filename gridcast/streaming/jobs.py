@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcast.functions.timeparse import normalized_zone, parse_local_ts
 from gridcast.operators import readings as R
@@ -106,7 +107,6 @@ def zone_hourly_stream(spark: SparkSession, landing: str, feeders_path: str, rea
     replace earlier values instead of adding to them.
     """
     feeders = spark.read.schema(FEEDERS).parquet(feeders_path)
-    schema_with_zone = ACTUAL_READINGS
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -118,17 +118,18 @@ def zone_hourly_stream(spark: SparkSession, landing: str, feeders_path: str, rea
         touched = latest.select("day").distinct()
         current = table.join(touched, "day", "left_semi")
         totals = zone_hour_totals(current, feeders).checkpoint(eager=True)
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(totals_path))
+        (totals.repartitionByRange("day", "zone").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(totals_path))
         batch.unpersist()
 
-    src = (spark.readStream.schema(schema_with_zone).option("maxFilesPerTrigger", files_per_trigger)
+    src = (spark.readStream.schema(ACTUAL_READINGS).option("maxFilesPerTrigger", files_per_trigger)
            .parquet(landing))
     builder = src.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _run(builder, available_now, timeout_s)
 
 
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame | None:
-    schema = (ACTUAL_READINGS.add("ts_local", "timestamp_ntz").add("day", "date"))
+    schema = T.StructType([*ACTUAL_READINGS.fields, T.StructField("ts_local", T.TimestampNTZType()),
+                           T.StructField("day", T.DateType())])
     df = read_if_exists(spark, path, schema)
     return None if df is None else df.select(*LATEST_COLUMNS)
