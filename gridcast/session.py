@@ -43,22 +43,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), _ROOT_NAME, *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path`` or None when it is remote."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder for a path that Python itself writes into."""
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
