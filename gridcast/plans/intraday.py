@@ -308,3 +308,16 @@ def intraday_pooled_ridge(spark: SparkSession, folder: str) -> DataFrame:
     coefs = coefficients(model, RIDGE_FEATURES)
     return scored.agg(F.count(F.lit(1)).alias("n_train"), F.avg(F.abs(F.col("label") - F.col("prediction")))
                       .alias("mae")).select("n_train", *[F.lit(v).alias(k) for k, v in coefs.items()], "mae")
+
+
+def zone_daily_forecast(spark: SparkSession, folder: str, w: int = 7) -> DataFrame:
+    """One-step forecast of each zone's daily MWh as the mean of its seven previous days with data.
+
+    Built on the zone daily totals; a zone's daily series holds one row per day,
+    so the per-zone window stays small however large the zone.  Days with fewer
+    than seven earlier rows get no forecast.
+    """
+    daily = zone_daily_demand(spark, folder).select("zone_code", "day", "mwh")
+    win = ordered(["zone_code"], "day").rowsBetween(-w, -1)
+    out = daily.select("*", F.avg("mwh").over(win).alias("yhat"), F.count("mwh").over(win).alias("_k"))
+    return out.where(F.col("_k") == w).select("zone_code", "day", "mwh", "yhat")

@@ -148,3 +148,11 @@ FROM la JOIN lp ON lp.feeder_id = la.feeder_id AND lp.ts = la.ts
 WHERE la.dem IS NOT NULL
 GROUP BY la.feeder_id, CAST(hour(la.ts_local) AS INTEGER)
 """
+
+ZONE_DAILY_FORECAST_SQL = f"""
+WITH z AS ({ZONE_DAILY_DEMAND_SQL}),
+m AS (
+  SELECT zone_code, day, mwh, avg(mwh) OVER w AS yhat, count(mwh) OVER w AS k FROM z
+  WINDOW w AS (PARTITION BY zone_code ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT zone_code, day, mwh, yhat FROM m WHERE k = 7
+"""

@@ -110,3 +110,9 @@ def test_pooled_pipeline_matches_closed_form(spark):
         assert got[k] == pytest.approx(closed[k], rel=1e-4, abs=1e-6)
     out = intraday.intraday_pooled_ridge(spark, table_dir("sf0.001")).first()
     assert out["n_train"] == train.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_zone_daily_forecast_matches_sql(spark, folder):
+    path = table_dir(folder)
+    assert_same_rows(intraday.zone_daily_forecast(spark, path), path, S.ZONE_DAILY_FORECAST_SQL)
