@@ -8,7 +8,7 @@ which hold at most one row per interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.timeparse import (
@@ -18,6 +18,7 @@ from gridcast.functions.timeparse import (
     weekday_name,
 )
 from gridcast.models.ridge import fit_ridge, predict_linear
+from gridcast.operators import metrics as M
 from gridcast.operators import readings as R
 from gridcast.operators import windows as W
 from gridcast.operators.series import ordered
@@ -321,3 +322,24 @@ def zone_daily_forecast(spark: SparkSession, folder: str, w: int = 7) -> DataFra
     win = ordered(["zone_code"], "day").rowsBetween(-w, -1)
     out = daily.select("*", F.avg("mwh").over(win).alias("yhat"), F.count("mwh").over(win).alias("_k"))
     return out.where(F.col("_k") == w).select("zone_code", "day", "mwh", "yhat")
+
+
+def zone_forecast_accuracy(spark: SparkSession, folder: str, w: int = 7, recent: int = 30) -> DataFrame:
+    """How well the seven-day moving average forecast each zone's daily MWh over its last 30 days.
+
+    Scored rows are a zone's last `recent` days with data that have at least
+    seven earlier days; the naive forecast (previous day with data) is the
+    reference, and skill = 1 - mae_ma7 / mae_naive.
+    """
+    daily = zone_daily_demand(spark, folder).select("zone_code", "day", "mwh")
+    o = ordered(["zone_code"], "day")
+    frame = o.rowsBetween(-w, -1)
+    whole_zone = o.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scored = daily.select(
+        "*", F.avg("mwh").over(frame).alias("ma7"), F.count("mwh").over(frame).alias("_k"),
+        F.lag("mwh").over(o).alias("naive"), (F.row_number().over(o) - 1).alias("_pos"),
+        F.count(F.lit(1)).over(whole_zone).alias("_n"))
+    rows = scored.where((F.col("_k") == w) & (F.col("_pos") >= F.col("_n") - recent))
+    rep = rows.groupBy("zone_code").agg(F.count(F.lit(1)).alias("n_rows"),
+                                        M.mae("mwh", "ma7").alias("mae_ma7"), M.mae("mwh", "naive").alias("mae_naive"))
+    return rep.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae_ma7"), F.col("mae_naive")))

@@ -156,3 +156,20 @@ m AS (
   WINDOW w AS (PARTITION BY zone_code ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
 SELECT zone_code, day, mwh, yhat FROM m WHERE k = 7
 """
+
+ZONE_FORECAST_ACCURACY_SQL = f"""
+WITH z AS ({ZONE_DAILY_DEMAND_SQL}),
+s AS (
+  SELECT zone_code, day, mwh, avg(mwh) OVER w AS ma7, count(mwh) OVER w AS k,
+         lag(mwh) OVER (PARTITION BY zone_code ORDER BY day) AS naive,
+         row_number() OVER (PARTITION BY zone_code ORDER BY day) - 1 AS pos,
+         count(*) OVER (PARTITION BY zone_code) AS n
+  FROM z
+  WINDOW w AS (PARTITION BY zone_code ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
+r AS (
+  SELECT zone_code, count(*) AS n_rows, avg(abs(mwh - ma7)) AS mae_ma7, avg(abs(mwh - naive)) AS mae_naive
+  FROM s WHERE k = 7 AND pos >= n - 30 GROUP BY zone_code)
+SELECT zone_code, n_rows, mae_ma7, mae_naive,
+       CASE WHEN mae_naive = 0 THEN NULL ELSE 1 - mae_ma7 / mae_naive END AS skill
+FROM r
+"""

@@ -116,3 +116,9 @@ def test_pooled_pipeline_matches_closed_form(spark):
 def test_zone_daily_forecast_matches_sql(spark, folder):
     path = table_dir(folder)
     assert_same_rows(intraday.zone_daily_forecast(spark, path), path, S.ZONE_DAILY_FORECAST_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_zone_forecast_accuracy_matches_sql(spark, folder):
+    path = table_dir(folder)
+    assert_same_rows(intraday.zone_forecast_accuracy(spark, path), path, S.ZONE_FORECAST_ACCURACY_SQL)
