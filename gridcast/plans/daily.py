@@ -298,7 +298,7 @@ def impute_lags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Lags computed within each feeder's holdout rows alone, as the original prediction query does."""
+    """Lags computed within each feeder's holdout rows alone; history before the holdout is not used."""
     return lag_table(daily_series(spark, folder).where(in_holdout()))
 
 

@@ -118,7 +118,7 @@ def feed_body_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_body_ingest_skip_first(spark: SparkSession, folder: str) -> DataFrame:
-    """Records parsed the way the original script did: each body's first record always dropped."""
+    """Records under the legacy parsing rule: each body's first record is always dropped."""
     return P.feed_records(read_table(spark, folder, "feed_bodies"), skip_first=True)
 
 

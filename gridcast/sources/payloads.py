@@ -134,8 +134,8 @@ def feed_records(bodies: DataFrame, skip_first: bool = False) -> DataFrame:
     it is one complete JSON object with a `rows` array.  By default an element
     is kept when it carries a measure key of its feed (even with a NULL
     value), which drops header records; the other feed's measures are NULL.
-    With `skip_first` every element but the first is kept as it is, the way the
-    original script parsed the feeds.
+    With `skip_first` every element but the first is kept as it is (the legacy
+    parsing rule, which always dropped the first record).
     """
     inner = F.regexp_extract(F.col("body"), JSONP_PATTERN, 1)
     wrapped = F.col("body").rlike(JSONP_PATTERN)
