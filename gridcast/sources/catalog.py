@@ -83,21 +83,28 @@ def upsert_latest(
     checkpoint_root(spark)
     columns = list(dict.fromkeys([*keys, *payload, *order, partition_col]))
     incoming = incoming.select(*columns)
-    existing = read_if_exists(spark, path, incoming.schema)
+    schema = incoming.schema
+    existing = read_if_exists(spark, path, schema)
     merged_input = incoming
     if existing is not None:
+        # The increment feeds both the list of touched partitions and the merge.
+        incoming = incoming.persist()
         touched = incoming.select(partition_col).distinct()
         merged_input = existing.select(*columns).join(touched, partition_col, "left_semi").unionByName(incoming)
-    merged = latest_per_key(merged_input, keys, order, [c for c in columns if c not in keys and c not in order])
-    merged = merged.select(*columns)
-    if existing is not None:
-        # The merge reads partitions it is about to replace: materialise it first.
-        merged = merged.checkpoint(eager=True)
-    # Contiguous ranges of (partition, key) per task: a few files per partition, and a
-    # large partition still spreads over several tasks.
-    (merged.repartitionByRange(partition_col, *keys)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(path))
-    return spark.read.schema(incoming.schema).parquet(path).select(*columns)
+    try:
+        merged = latest_per_key(merged_input, keys, order, [c for c in columns if c not in keys and c not in order])
+        merged = merged.select(*columns)
+        if existing is not None:
+            # The merge reads partitions it is about to replace: materialise it first.
+            merged = merged.checkpoint(eager=True)
+        # Contiguous ranges of (partition, key) per task: a few files per partition, and a
+        # large partition still spreads over several tasks.
+        (merged.repartitionByRange(partition_col, *keys)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col)
+         .parquet(path))
+    finally:
+        if existing is not None:
+            incoming.unpersist()
+    return spark.read.schema(schema).parquet(path).select(*columns)
