@@ -32,7 +32,7 @@ SIMILARITY = 75
 BANDS, BAND_ROWS = 32, 4
 #: A pair at the threshold has a smaller share of equal minima with a chance of about 1e-5.
 LEAST_AGREEMENT = 0.58
-HUBS = 8
+HUBS = 4
 #: Documents compared at once with the rest of their bucket.
 BLOCK = 256
 
