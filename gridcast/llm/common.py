@@ -15,6 +15,8 @@ from gridcast.session import ship_package, work_path
 WORD = r"[^\x20\x09-\x0D]+"
 #: Hash ranges that a group's rows are spread over before they are ranked.
 RANK_RANGES = 4096
+#: Rows that a worker's function gets at once; whole texts are long.
+BATCH_ROWS = 1000
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,12 +36,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """Apply a function of one Arrow batch to every batch, with the package on the workers."""
+    """Apply a function of one Arrow batch to all rows, BATCH_ROWS at once, with the package on the workers."""
     ship_package(df.sparkSession)
 
     def run(batches):
         for batch in batches:
-            yield from function(batch)
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                yield from function(batch.slice(first, BATCH_ROWS))
 
     return df.mapInArrow(run, schema)
 

@@ -34,8 +34,8 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]*")
 CROSSING = re.compile(f"[{_LATIN}][^{SPACE}{_LATIN}]|[^{SPACE}]{SPACE}")
 #: Score of a byte that stands for part of a character without a piece.
 BYTE_SCORE = -25.0
-#: Units that a worker remembers; when full, it starts anew.
-UNITS_HELD = 400_000
+#: Units that a worker remembers.  When full, it keeps those met first: common ones come early.
+UNITS_HELD, UNITS_KEPT = 400_000, 150_000
 
 
 class PieceModel:
@@ -102,12 +102,14 @@ class UnitTable(dict):
 
     def __init__(self, model: PieceModel, n: int):
         self.model, self.n = model, n
-        self.reset()
-
-    def reset(self) -> None:
-        self.clear()
         self.ids: list[bytes] = []
-        self.scores = np.full((1024, self.n), -math.inf)
+        self.scores = np.full((UNITS_KEPT, n), -math.inf)
+
+    def shrink(self) -> None:
+        for unit in list(self)[UNITS_KEPT:]:
+            del self[unit]
+        self.ids = self.ids[:UNITS_KEPT]
+        self.scores = self.scores[:UNITS_KEPT]
 
     def __missing__(self, unit: str) -> int:
         found = self.model.segmentations(unit, self.n)
@@ -123,7 +125,7 @@ class UnitTable(dict):
         if not text:
             return b"", [0.0]
         if len(self) > UNITS_HELD:
-            self.reset()
+            self.shrink()
         rows = list(map(self.__getitem__, UNIT.findall((SPACE + text.replace(" ", SPACE)))[:-1]))
         return b"".join(map(self.ids.__getitem__, rows)), best_sums(self.scores[rows], self.n)
 

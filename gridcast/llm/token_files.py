@@ -28,8 +28,8 @@ from gridcast.session import ship_package
 END_ID = 2
 #: Ids after which a block is closed.
 BLOCK_IDS = 1 << 20
-#: Words that a worker remembers; when full, it starts anew.
-WORDS_HELD = 500_000
+#: Words that a worker remembers.  When full, it keeps those met first: common ones come early.
+WORDS_HELD, WORDS_KEPT = 500_000, 200_000
 BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, by_rank array<int>, n_ids long, "
           "control binary, data binary")
 
@@ -90,7 +90,8 @@ class WordIds(dict):
         if any(s in raw for s in self.special):
             return self._encode(text)
         if len(self) > WORDS_HELD:
-            self.clear()
+            for word in list(self)[WORDS_KEPT:]:
+                del self[word]
         return b"".join(map(self.__getitem__, raw.lower().split()))
 
 
