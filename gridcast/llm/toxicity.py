@@ -19,9 +19,9 @@ from gridcast.llm.common import map_batches, stored
 from gridcast.llm.words import Slice, slices
 
 #: Labelled documents that the chain is trained on, those with the lowest hash of doc_id.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 10_000
 #: Features for each label, those that tell it best, from at least LEAST_ROWS documents.
-FEATURES_PER_LABEL = 1500
+FEATURES_PER_LABEL = 800
 LEAST_ROWS = 4
 FOLDS = 3
 BUCKETS = 1 << 22
@@ -103,9 +103,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, names: list[str]) -> Chain:
         chosen |= {r.feature for r in best.collect()}
     buckets = np.array(sorted(chosen), np.int64)
     picked = docs.sparkSession.createDataFrame([(int(b),) for b in buckets], "feature long")
-    used = features.join(picked, "feature").distinct().toPandas()
-    rows = np.searchsorted(truth["doc_id"].to_numpy(), used["doc_id"].to_numpy())
-    columns = np.searchsorted(buckets, used["feature"].to_numpy())
+    used = features.join(picked, "feature").distinct().groupBy("feature").agg(F.collect_list("doc_id").alias("docs")).toPandas()
+    columns = np.repeat(np.searchsorted(buckets, used["feature"].to_numpy()), used["docs"].map(len)).astype(np.int32)
+    rows = np.concatenate([np.searchsorted(truth["doc_id"].to_numpy(), d) for d in used["docs"]] or [columns]).astype(np.int32)
 
     fold, earlier, weights = np.arange(len(truth)) % FOLDS, np.zeros((len(truth), 0)), []
     for name in names:
