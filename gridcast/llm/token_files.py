@@ -13,6 +13,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from gridcast.llm.common import map_batches, stored
 from gridcast.session import ship_package
@@ -36,6 +36,10 @@ BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, by_rank a
 #: For each control byte, which of the 4 bytes of its 4 ids are stored.
 _STORED = np.arange(4) <= (np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[:, None] & 3)
 
+#: Byte-level tokenizers write visible Latin-1 bytes as they are, and others from character 256 on.
+_HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(_HIDDEN_BYTES)}
+
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """Ids by rank, control bytes and data bytes of unsigned 32-bit ids."""
@@ -64,8 +68,8 @@ class WordIds(dict):
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.whole.get_added_tokens_decoder().values()]
-        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        one, apart = self._encode("A bc,\n d"), [self._encode(w) for w in ("a", "bc", ",", "d")]
+        self.merge = self.whole.model.tokenize
+        one, apart = self._encode("A bcé,\n d"), [self[w.encode()] for w in ("a", "bcé", ",", "d")]
         if one != b"".join(apart):
             raise ValueError(f"{path} doesn't encode words apart")
 
@@ -77,9 +81,9 @@ class WordIds(dict):
         text = word.decode()
         if stem and len(stem) < len(word) and stem.decode().isalpha():
             ids = self[stem] + self[word[len(stem):]]
-        elif text.isalpha() and (text := self.whole.normalizer.normalize_str(text)).isalpha():
-            text = self.bytes.pre_tokenize_str(text)[0][0]  # one run of letters: no need to look for others
-            ids = array("I", [t.id for t in self.whole.model.tokenize(text)]).tobytes()
+        elif text.isalpha() and text.islower() and is_normalized("NFC", text):
+            # one run of lower-case letters: nothing to normalise or to split
+            ids = array("I", [t.id for t in self.merge(word.decode("latin-1").translate(_BYTE_CHARACTERS))]).tobytes()
         else:
             ids = self._encode(word.decode())
         self[word] = ids
