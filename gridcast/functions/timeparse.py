@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Local interval start as written by the metering feeds, minute precision.
-LOCAL_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+LOCAL_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -37,11 +37,6 @@ def parse_local_ts(text: Column | str) -> Column:
     return F.when(s.rlike(LOCAL_TS_PATTERN), parts)
 
 
-def is_valid_local_ts(text: Column | str) -> Column:
-    """True when the text is an exact, real `yyyy-MM-dd HH:mm` local time."""
-    return parse_local_ts(text).isNotNull()
-
-
 def wall_clock_epoch_seconds(ts_ntz: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 reading the wall clock as if it were UTC."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -73,4 +68,4 @@ def hour_of_day(ts: Column | str) -> Column:
 
 def normalized_zone(code: Column | str) -> Column:
     """Zone code with surrounding white space removed, upper-cased."""
-    return F.upper(F.trim(_c(code)))
+    return F.upper(F.regexp_replace(_c(code), r"^\s+|\s+$", ""))

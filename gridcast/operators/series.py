@@ -85,13 +85,3 @@ def with_position(df: DataFrame, keys: Sequence[str], ts: str, pos: str = "pos",
 def ceil_fraction(n: Column, numerator: int, denominator: int) -> Column:
     """ceil(n * numerator / denominator) in exact integer arithmetic."""
     return F.floor((n * numerator + (denominator - 1)) / denominator).cast("long")
-
-
-def project_features(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Select and rename columns, e.g. {"dem": "label"}; unmapped columns are dropped."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def order_by_time(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Final output ordered by series and time; use only on results, never before windows."""
-    return df.orderBy(*keys, ts)

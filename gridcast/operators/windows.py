@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 from gridcast.operators.series import ordered
 
 
-def lag_columns(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str], offset: int = 1,
-                suffix: str = "_lag1") -> DataFrame:
-    """Previous-row value of several columns, e.g. `pro` -> `pro_lag1`."""
-    w = ordered(keys, ts)
-    return df.select("*", *[F.lag(c, offset).over(w).alias(f"{c}{suffix}") for c in cols])
-
-
 def lag_matrix(df: DataFrame, keys: Sequence[str], ts: str, col: str, n_lags: int = 20,
                prefix: str | None = None) -> DataFrame:
     """Columns `<col>_1 .. <col>_<n_lags>`: the value k rows earlier, NULL for leading rows."""

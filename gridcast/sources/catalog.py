@@ -11,14 +11,17 @@ rows in other batches, leaves the same table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators.series import latest_per_key
 from gridcast.session import checkpoint_root, work_path
 
 DEFAULT_NAMESPACE = "gridcast"
+_UNFINISHED = "_unfinished"
 
 
 def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
@@ -49,10 +52,20 @@ def source_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def _files(spark: SparkSession, path: str):
+    """The file system of a path and the path as it takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _unfinished_merges(spark: SparkSession, path: str) -> list[str]:
+    """Folders of merged rows that a stopped job wrote whole but may not have put in place."""
+    fs, jpath = _files(spark, f"{path}/{_UNFINISHED}/*/_SUCCESS")
+    return [s.getPath().getParent().toString() for s in fs.globStatus(jpath) or []]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _files(spark, path)
     if not fs.exists(jpath):
         return False
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(jpath))
@@ -74,9 +87,10 @@ def upsert_latest(
 ) -> DataFrame:
     """Merge `incoming` into the partitioned Parquet table at `path`, latest `order` winning per key.
 
-    Only the partitions present in the increment are read and rewritten.  When
-    the table exists, the merged rows are checkpointed before the overwrite so
-    the job never reads a folder it is replacing.  Returns the whole table as
+    Only the partitions present in the increment are read and rewritten; their names, one for each
+    day or month, are collected so that the scan is pruned to them.  When
+    the table exists, the merged rows are written beside it before the overwrite, so a job that is
+    stopped at any point loses no row: the next merge takes them in again.  Returns the whole table as
     scanned afterwards.
     """
     spark = incoming.sparkSession
@@ -86,17 +100,25 @@ def upsert_latest(
     schema = incoming.schema
     existing = read_if_exists(spark, path, schema)
     merged_input = incoming
+    aside = f"{path}/{_UNFINISHED}/{uuid.uuid4().hex}"
     if existing is not None:
+        for left in _unfinished_merges(spark, path):
+            incoming = incoming.unionByName(spark.read.schema(schema).parquet(left))
         # The increment feeds both the list of touched partitions and the merge.
         incoming = incoming.persist()
-        touched = incoming.select(partition_col).distinct()
-        merged_input = existing.select(*columns).join(touched, partition_col, "left_semi").unionByName(incoming)
+        touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+        held = F.col(partition_col).isin([v for v in touched if v is not None])
+        if None in touched:
+            held = held | F.col(partition_col).isNull()
+        merged_input = existing.select(*columns).where(held).unionByName(incoming)
     try:
         merged = latest_per_key(merged_input, keys, order, [c for c in columns if c not in keys and c not in order])
         merged = merged.select(*columns)
         if existing is not None:
-            # The merge reads partitions it is about to replace: materialise it first.
-            merged = merged.checkpoint(eager=True)
+            # The merge reads partitions it is about to replace, so it is written beside them first.
+            # Should the job stop while they are replaced, the next merge finds their rows here.
+            merged.write.parquet(aside)
+            merged = spark.read.schema(schema).parquet(aside)
         # Contiguous ranges of (partition, key) per task: a few files per partition, and a
         # large partition still spreads over several tasks.
         (merged.repartitionByRange(partition_col, *keys)
@@ -104,6 +126,8 @@ def upsert_latest(
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col)
          .parquet(path))
+        if existing is not None:
+            _files(spark, aside)[0].delete(_files(spark, aside)[1], True)
     finally:
         if existing is not None:
             incoming.unpersist()

@@ -2,8 +2,8 @@
 
 Bodies are parsed with explicit schemas by Spark's JSON reader, one body per
 row, so parsing spreads over the cluster with the number of responses.  A body
-counts as one complete document only when wrapping it in `[...]` yields an
-array of exactly one element: this rejects truncated text, HTML and trailing
+counts as one complete document only when it can stand as one element of a
+longer array: this rejects truncated text, HTML and trailing
 text after the document, which a plain `from_json` would silently ignore.
 """
 
@@ -15,51 +15,6 @@ from pyspark.sql import types as T
 
 from gridcast.functions.timeparse import local_date_of_offset_text
 
-# One point of a daily series in the demand service's document.
-VALUE_POINT = T.StructType([
-    T.StructField("value", T.DoubleType()),
-    T.StructField("percentage", T.DoubleType()),
-    T.StructField("datetime", T.StringType()),
-])
-
-SERIES_ATTRIBUTES = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("color", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("magnitude", T.StringType()),
-    T.StructField("composite", T.BooleanType()),
-    T.StructField("last-update", T.StringType()),
-    T.StructField("values", T.ArrayType(VALUE_POINT)),
-])
-
-SERIES = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("groupId", T.StringType()),
-    T.StructField("attributes", SERIES_ATTRIBUTES),
-])
-
-# Full document layout of a daily demand response.
-DAILY_DOCUMENT = T.StructType([
-    T.StructField("data", T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("attributes", T.StructType([
-            T.StructField("title", T.StringType()),
-            T.StructField("last-update", T.StringType()),
-            T.StructField("description", T.StringType()),
-        ])),
-        T.StructField("meta", T.StructType([
-            T.StructField("cache-control", T.StructType([
-                T.StructField("cache", T.StringType()),
-                T.StructField("expireAt", T.StringType()),
-            ])),
-        ])),
-    ])),
-    T.StructField("included", T.ArrayType(SERIES)),
-])
-
 # The part of the document the ingest reads; the parser skips everything else.
 DAILY_DOCUMENT_POINTS = T.StructType([
     T.StructField("included", T.ArrayType(T.StructType([
@@ -88,8 +43,13 @@ JSONP_PATTERN = r"(?s)^\s*[A-Za-z_$][A-Za-z0-9_$.]*\((.*)\);\s*$"
 
 
 def is_single_json_document(text: Column) -> Column:
-    """True when `text` is exactly one complete JSON value (whitespace around allowed)."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """True when `text` is exactly one complete JSON value (whitespace around allowed).
+
+    The text is read as the first of two array elements; text that ends the array early, or goes on
+    after the value, loses the second.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == "#end"), F.lit(False))
 
 
 def is_single_json_object(text: Column) -> Column:

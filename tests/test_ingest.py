@@ -102,3 +102,16 @@ def test_fetch_lands_file_urls(spark, tmp_path):
     assert got[1] == ('{"included": []}', True)
     assert got[2][0] is None and got[2][1] is False
     assert out.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_only_whole_documents_and_exact_times_are_read(spark):
+    from gridcast.functions.timeparse import normalized_zone, parse_local_ts
+    from gridcast.sources.payloads import is_single_json_document
+
+    # Made-up bodies: one good, the others with text after the document, single quotes or a missing end.
+    bodies = ['{"a": [1]} ', '{"a": 1}]', '{"a": 1}] junk', '{"a": 1} {"b": 2}', "{'a': 1}", '{"a": 1', "", "<html>", '{"a": 1}, 2']
+    good = spark.createDataFrame([(b,) for b in bodies], "b string").select(is_single_json_document(F.col("b"))).collect()
+    assert [r[0] for r in good] == [True] + [False] * 8
+    row = spark.createDataFrame([("2021-10-01 10:00\n", "\tz1 \n")], "t string, z string").select(
+        parse_local_ts("t"), normalized_zone("z")).first()
+    assert tuple(row) == (None, "Z1")

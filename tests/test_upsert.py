@@ -40,3 +40,14 @@ def test_readings_upsert_in_any_batches(spark):
                               "day")
     whole = latest_readings(raw, ["dem"]).select("feeder_id", "ts", "ts_local", "dem", "received_at", "batch_id")
     assert _rows(table.select(*whole.columns)) == _rows(whole)
+
+
+def test_upsert_reads_only_touched_days_and_survives_a_stop(spark):
+    path = work_path(spark, "test_tables", uuid.uuid4().hex)
+    rows = lambda *r: spark.createDataFrame(r, "k long, at long, v long, day string")
+    merge = lambda df: upsert_latest(df, path, ["k"], ["at"], ["v", "day"], "day")
+    merge(rows((1, 1, 10, "a"), (2, 1, 20, "b")))
+    # A job stopped between writing the merged rows and putting them in place leaves them here.
+    rows((2, 2, 21, "b"), (3, 2, 30, "c")).select("k", "v", "day", "at").write.parquet(f"{path}/_unfinished/stopped")
+    found = {tuple(r) for r in merge(rows((1, 3, 11, "a"))).select("k", "v").collect()}
+    assert found == {(1, 11), (2, 21), (3, 30)}
