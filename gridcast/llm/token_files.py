@@ -42,16 +42,16 @@ _BYTE_CHARACTERS = {byte: 256 + k for k, byte in enumerate(_HIDDEN_BYTES)}
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
-    """Ids by rank, control bytes and data bytes of unsigned 32-bit ids."""
-    kinds, rank, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
+    """Ids by rank, control bytes and data bytes of a vocabulary's ids."""
+    counts = np.bincount(ids)
+    by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    place = np.zeros(len(counts), np.uint32)
+    place[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     ranks = np.zeros(-(-len(ids) // 4) * 4, "<u4")
-    ranks[:len(ids)] = place[rank]
+    ranks[:len(ids)] = place[ids]
     code = ((ranks > 0xFF).view(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).reshape(-1, 4)
     control = (code << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    return kinds[order], control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[_STORED[control].reshape(-1, 4)].tobytes()
+    return by_rank, control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[_STORED[control].reshape(-1, 4)].tobytes()
 
 
 def unpack(by_rank: np.ndarray, control: bytes, data: bytes, n: int) -> np.ndarray:
