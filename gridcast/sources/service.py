@@ -10,16 +10,19 @@ landed once (see `land_responses`) so later actions never refetch.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.session import ship_package
+from gridcast.sources.payloads import is_single_json_document
 
 # URL of the daily demand service; area, start and end date are filled in.
 DAILY_URL_PREFIX = "https://energy-data.example.invalid/api/v2/demand/daily?area="
@@ -28,6 +31,13 @@ FEED_URL_PREFIX = "https://grid-live.example.invalid/rest/"
 FEEDS = ("planned", "actual")
 
 
+def daily_request_url() -> Column:
+    """URL that asks for a feeder's days from start_date to end_date, both included."""
+    return F.concat(F.lit(DAILY_URL_PREFIX), F.col("feeder_id").cast("string"),
+                    F.lit("&start_date="), F.date_format("start_date", "yyyy-MM-dd"), F.lit("T00:00&end_date="),
+                    F.date_format("end_date", "yyyy-MM-dd"), F.lit("T22:00&time_trunc=day"))
+
+
 def daily_request_manifest(feeders: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """One request per feeder and calendar year its service life touches (end date included)."""
     if last_year < first_year:
@@ -39,10 +49,8 @@ def daily_request_manifest(feeders: DataFrame, first_year: int, last_year: int)
                        F.make_date("year", F.lit(12), F.lit(31)).alias("end_date"))
     rows = rows.where((F.col("end_date") >= F.col("commissioned_on"))
                       & (F.col("retired_on").isNull() | (F.col("start_date") <= F.col("retired_on"))))
-    url = F.concat(F.lit(DAILY_URL_PREFIX), F.col("feeder_id").cast("string"),
-                   F.lit("&start_date="), F.date_format("start_date", "yyyy-MM-dd"), F.lit("T00:00&end_date="),
-                   F.date_format("end_date", "yyyy-MM-dd"), F.lit("T22:00&time_trunc=day"))
-    return rows.select("feeder_id", F.col("year").cast("int"), "start_date", "end_date", url.alias("request_url"))
+    return rows.select("feeder_id", F.col("year").cast("int"), "start_date", "end_date",
+                       daily_request_url().alias("request_url"))
 
 
 def feed_request_manifest(feeders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -82,18 +90,28 @@ def urllib_transport(url: str, timeout: float) -> tuple[int | None, str | None,
 
 
 def fetch(requests: DataFrame, n_tasks: int, timeout: float = 10.0,
-          transport: Callable[[str, float], tuple] = urllib_transport) -> DataFrame:
-    """Fetch every `request_url` once, spread over `n_tasks` tasks; one response row per request."""
+          transport: Callable[[str, float], tuple] = urllib_transport, attempts: int = 1,
+          usable: Callable[[int | None, str | None], bool] = lambda status, body: status == 200,
+          pause: float = 1.0) -> DataFrame:
+    """Fetch every `request_url`, spread over `n_tasks` tasks; one response row per attempt.
+
+    A request is repeated up to `attempts` times until its response is usable, after a pause that
+    doubles each time.  Each response leaves the worker before the next request.
+    """
 
     def run(batches):
         for pdf in batches:
-            out = []
             for url in pdf["request_url"]:
-                status, body, err = transport(url, timeout)
-                out.append((url, status, body, err, pd.Timestamp.now(tz="UTC")))
-            frame = pd.DataFrame(out, columns=["request_url", "http_status", "body", "error", "fetched_at"])
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+                for attempt in range(attempts):
+                    if attempt:
+                        time.sleep(pause * 2 ** (attempt - 1))
+                    status, body, err = transport(url, timeout)
+                    frame = pd.DataFrame([(url, status, body, err, pd.Timestamp.now(tz="UTC"))],
+                                         columns=RESPONSE_SCHEMA.fieldNames())
+                    frame["http_status"] = frame["http_status"].astype("Int32")
+                    yield frame
+                    if usable(status, body):
+                        break
 
     ship_package(requests.sparkSession)
     urls = requests.select("request_url").distinct()
@@ -105,3 +123,27 @@ def land_responses(responses: DataFrame, path: str) -> DataFrame:
     """Write fetched responses once and return them as read back, so nothing refetches."""
     responses.write.mode("overwrite").parquet(path)
     return responses.sparkSession.read.parquet(path)
+
+
+def _is_document(status: int | None, body: str | None) -> bool:
+    try:
+        return status == 200 and json.loads(body or "") is not None
+    except ValueError:
+        return False
+
+
+def fetched_answers(requests: DataFrame, n_tasks: int, attempts: int = 4, **options) -> DataFrame:
+    """Answers of the daily service over the network: response_id, request_url, answered_at, http_status, body."""
+    responses = fetch(requests.select("request_url").distinct(), n_tasks, attempts=attempts, usable=_is_document, **options)
+    return responses.select(F.xxhash64("request_url", "fetched_at").alias("response_id"), "request_url",
+                            F.col("fetched_at").alias("answered_at"), "http_status", "body")
+
+
+def recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The same from recorded responses: a request's rows in time order, up to the first usable one."""
+    usable = (F.col("http_status") == 200) & is_single_json_document(F.col("body"))
+    before = (Window.partitionBy("request_url").orderBy("answered_at", "response_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    asked = responses.join(requests.select("request_url").distinct(), "request_url", "left_semi")
+    return (asked.withColumn("_done", F.coalesce(F.max(F.coalesce(usable, F.lit(False))).over(before), F.lit(False)))
+            .where(~F.col("_done")).select("response_id", "request_url", "answered_at", "http_status", "body"))

@@ -78,6 +78,14 @@ FEED_BODIES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+SERVICE_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("request_url", T.StringType()),
+    T.StructField("answered_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "grid_zones": GRID_ZONES,
     "feeders": FEEDERS,
@@ -86,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_values": DAILY_VALUES,
     "daily_payloads": DAILY_PAYLOADS,
     "feed_bodies": FEED_BODIES,
+    "service_responses": SERVICE_RESPONSES,
 }
 
 
