@@ -1,14 +1,15 @@
-"""Backfill of daily series: from a period, or from the gaps of a series, to requests and points."""
+"""Backfill of daily series and intraday readings: from a period, or from gaps, to requests and points."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.timeparse import local_date_of_offset_text
-from gridcast.plans.ingest import DAILY_FIRST_YEAR, DAILY_LAST_YEAR, merge_daily_points
+from gridcast.functions.timeparse import local_date_of_offset_text, parse_local_ts
+from gridcast.operators.readings import latest_readings
+from gridcast.plans.ingest import DAILY_FIRST_YEAR, DAILY_LAST_YEAR, FEED_END, FEED_START, merge_daily_points
 from gridcast.session import work_path
 from gridcast.sources import payloads as P
 from gridcast.sources import service
@@ -19,7 +20,8 @@ ANSWERS = ("response_id long, request_url string, answered_at timestamp, http_st
            "usable boolean")
 
 
-def land_answers(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+def land_answers(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], path: str,
+                 usable: Callable[[], Column] = P.is_usable_daily_answer) -> DataFrame:
     """Ask what has no usable answer yet, append every answer to those landed before, and return all.
 
     `ask` turns requests into answers, failed ones included.  Answers that were landed before are
@@ -32,8 +34,7 @@ def land_answers(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], pat
     answers = ask(requests)
     if landed is not None:
         answers = answers.join(landed.select("response_id"), "response_id", "left_anti")
-    usable = F.coalesce((F.col("http_status") == 200) & P.is_single_json_document(F.col("body")), F.lit(False))
-    answers.withColumn("usable", usable).write.mode("append").parquet(path)
+    answers.withColumn("usable", usable()).write.mode("append").parquet(path)
     return spark.read.schema(ANSWERS).parquet(path)
 
 
@@ -54,7 +55,7 @@ def failed_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
         F.max("usable").alias("usable"),
         F.max_by("http_status", F.struct("answered_at", "response_id")).alias("last_status"))
     return (requests.join(last, "request_url", "left").where(~F.coalesce("usable", F.lit(False)))
-            .select("feeder_id", "start_date", "end_date", "request_url", "last_status"))
+            .select(*requests.columns, "last_status"))
 
 
 def backfill_daily_series(requests: DataFrame, ask: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
@@ -80,6 +81,40 @@ def daily_series_backfill_job(spark: SparkSession, folder: str, first_year: int
     return series.where(F.year("times").between(first_year, last_year))
 
 
+def answered_readings(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Demand per (feeder_id, ts) on the days asked for; of a repeated `ts`, the last record."""
+    bodies = requests.join(answers.where("usable"), "request_url").withColumnRenamed("response_id", "body_id")
+    on_day = parse_local_ts("ts").isNotNull() & (F.substring("ts", 1, 10) == F.col("day"))
+    return (P.feed_records(bodies).where(F.col("dem").isNotNull() & on_day)
+            .groupBy("feeder_id", "ts").agg(F.max_by("dem", F.struct("body_id", "rec_no")).alias("dem")))
+
+
+def fill_reading_gaps(readings: DataFrame, requests: DataFrame, ask: Callable[[DataFrame], DataFrame],
+                      root: str) -> DataFrame:
+    """Current readings, and fetched ones where none arrived: feeder_id, ts, dem and source.
+
+    `requests` needs feeder_id, feed, day and request_url.  Below `root` lie the answers and the
+    failed requests (replaced by each run).  A landed reading is never changed.
+    """
+    answers = land_answers(requests, ask, f"{root}/answers", P.is_usable_feed_answer)
+    failed_requests(requests, answers).write.mode("overwrite").parquet(f"{root}/failed_requests")
+    landed = (latest_readings(readings, ["dem"]).where("dem is not null")
+              .select("feeder_id", "ts", F.col("dem").alias("landed")))
+    source = F.when(F.col("landed").isNotNull(), "landed").otherwise("fetched")
+    return (landed.join(answered_readings(requests, answers), ["feeder_id", "ts"], "full")
+            .select("feeder_id", "ts", F.coalesce("landed", "dem").alias("dem"), source.alias("source")))
+
+
+def readings_gap_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """A week's measured demand, as complete as the landed readings and the service can make it."""
+    requests = service.feed_request_manifest(read_table(spark, folder, "feeders"), FEED_START, FEED_END).where("feed = 'actual'")
+    responses = read_table(spark, folder, "service_responses")
+    week = (F.col("ts") >= FEED_START.isoformat()) & (F.col("ts") < FEED_END.isoformat())
+    return fill_reading_gaps(read_table(spark, folder, "actual_readings").where(week), requests,
+                             lambda asked: service.recorded_answers(asked, responses, P.is_usable_feed_answer),
+                             work_path(spark, "reading_backfill", source_key(folder)))
+
+
 def missing_day_requests(payloads: DataFrame) -> DataFrame:
     """One request for each run of days that were asked for before and have no value yet."""
     day = lambda name: F.try_to_date(F.regexp_extract("request_url", name + r"=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")

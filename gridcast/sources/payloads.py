@@ -56,6 +56,25 @@ def is_single_json_object(text: Column) -> Column:
     return is_single_json_document(text) & F.ltrim(text).startswith("{")
 
 
+def is_usable_daily_answer() -> Column:
+    """True for a row (http_status, body) that holds a whole document of the daily service."""
+    return F.coalesce((F.col("http_status") == 200) & is_single_json_document(F.col("body")), F.lit(False))
+
+
+def _feed_object() -> Column:
+    return F.regexp_extract("body", JSONP_PATTERN, 1)
+
+
+def _feed_rows() -> Column:
+    return F.from_json(_feed_object(), T.StructType([T.StructField("rows", T.ArrayType(T.StringType()))]))["rows"]
+
+
+def is_usable_feed_answer() -> Column:
+    """True for a row (http_status, body) that holds one whole JSONP object with a `rows` array."""
+    whole = F.col("body").rlike(JSONP_PATTERN) & is_single_json_object(_feed_object())
+    return F.coalesce((F.col("http_status") == 200) & whole & _feed_rows().isNotNull(), F.lit(False))
+
+
 def classify_daily_payloads(payloads: DataFrame) -> DataFrame:
     """Add `reason` (NULL when the payload yields points) and `_points` to each payload row.
 
@@ -97,12 +116,8 @@ def feed_records(bodies: DataFrame, skip_first: bool = False) -> DataFrame:
     With `skip_first` every element but the first is kept as it is (the legacy
     parsing rule, which always dropped the first record).
     """
-    inner = F.regexp_extract(F.col("body"), JSONP_PATTERN, 1)
-    wrapped = F.col("body").rlike(JSONP_PATTERN)
-    rows = F.from_json(inner, T.StructType([T.StructField("rows", T.ArrayType(T.StringType()))]))["rows"]
-    usable = (F.col("http_status") == 200) & F.col("body").isNotNull() & wrapped & is_single_json_object(inner)
-    elems = (bodies.where(usable)
-             .select("body_id", "feeder_id", "feed", "day", F.posexplode(rows).alias("rec_no", "_raw")))
+    elems = (bodies.where(is_usable_feed_answer())
+             .select("body_id", "feeder_id", "feed", "day", F.posexplode(_feed_rows()).alias("rec_no", "_raw")))
     rec = F.from_json(F.col("_raw"), FEED_RECORD)
     keys = F.json_object_keys(F.col("_raw"))
     elems = elems.select("*", rec.alias("_r"), keys.alias("_k"))

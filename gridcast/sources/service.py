@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.session import ship_package
-from gridcast.sources.payloads import is_single_json_document
+from gridcast.sources.payloads import is_usable_daily_answer
 
 # URL of the daily demand service; area, start and end date are filled in.
 DAILY_URL_PREFIX = "https://energy-data.example.invalid/api/v2/demand/daily?area="
@@ -132,18 +132,19 @@ def _is_document(status: int | None, body: str | None) -> bool:
         return False
 
 
-def fetched_answers(requests: DataFrame, n_tasks: int, attempts: int = 4, **options) -> DataFrame:
-    """Answers of the daily service over the network: response_id, request_url, answered_at, http_status, body."""
-    responses = fetch(requests.select("request_url").distinct(), n_tasks, attempts=attempts, usable=_is_document, **options)
+def fetched_answers(requests: DataFrame, n_tasks: int, attempts: int = 4,
+                    usable: Callable[[int | None, str | None], bool] = _is_document, **options) -> DataFrame:
+    """Answers of a service over the network: response_id, request_url, answered_at, http_status, body."""
+    responses = fetch(requests.select("request_url").distinct(), n_tasks, attempts=attempts, usable=usable, **options)
     return responses.select(F.xxhash64("request_url", "fetched_at").alias("response_id"), "request_url",
                             F.col("fetched_at").alias("answered_at"), "http_status", "body")
 
 
-def recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def recorded_answers(requests: DataFrame, responses: DataFrame,
+                     usable: Callable[[], Column] = is_usable_daily_answer) -> DataFrame:
     """The same from recorded responses: a request's rows in time order, up to the first usable one."""
-    usable = (F.col("http_status") == 200) & is_single_json_document(F.col("body"))
     before = (Window.partitionBy("request_url").orderBy("answered_at", "response_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     asked = responses.join(requests.select("request_url").distinct(), "request_url", "left_semi")
-    return (asked.withColumn("_done", F.coalesce(F.max(F.coalesce(usable, F.lit(False))).over(before), F.lit(False)))
+    return (asked.withColumn("_done", F.coalesce(F.max(usable()).over(before), F.lit(False)))
             .where(~F.col("_done")).select("response_id", "request_url", "answered_at", "http_status", "body"))

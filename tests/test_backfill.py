@@ -92,3 +92,37 @@ def test_recorded_service_fills_series(spark):
                 if p["value"] is not None and p["datetime"][:4] == str(q.year):
                     expected[q.feeder_id, dt.date.fromisoformat(p["datetime"][:10])] = p["value"], number
     assert {(r.feeder_id, r.times): (r.value, r.response_id) for r in rows} == expected
+
+
+def _feed(*records):
+    """A made-up answer of the intraday service."""
+    return "cb(" + json.dumps({"rows": list(records)}) + ");"
+
+
+def test_readings_that_never_arrived_are_fetched(spark, tmp_path):
+    at = [dt.datetime(2021, 12, k) for k in range(1, 5)]
+    readings = spark.createDataFrame(
+        [(1, "2021-11-24 00:00", 1.0, at[0], 1), (1, "2021-11-24 00:00", 2.0, at[1], 1),
+         (1, "2021-11-24 01:00", 3.0, at[0], 1), (1, "2021-11-24 01:00", None, at[1], 1), (1, "2021-11-24 1:00", 9.0, at[0], 1)],
+        "feeder_id long, ts string, dem double, received_at timestamp, batch_id long")
+    body = _feed({"ts": "x", "note": "header"}, {"ts": "2021-11-24 00:00", "dem": 7.0}, {"ts": "2021-11-24 01:00", "dem": 5.0},
+                 {"ts": "2021-11-24 01:00", "dem": 4.0}, {"ts": "2021-11-24 02:00", "dem": None}, {"ts": "2021-11-25 00:00", "dem": 8.0})
+    recorded = spark.createDataFrame(
+        [(1, "a", at[0], 200, body[:-5]), (2, "a", at[1], 200, body), (3, "a", at[2], 200, _feed()), (4, "b", at[0], 500, None)],
+        "response_id long, request_url string, answered_at timestamp, http_status int, body string")
+    requests = spark.createDataFrame([(1, "actual", "2021-11-24", "a"), (2, "actual", "2021-11-24", "b")],
+                                     "feeder_id long, feed string, day string, request_url string")
+    ask = lambda r: service.recorded_answers(r, recorded, backfill.P.is_usable_feed_answer)
+    for _ in range(2):
+        found = backfill.fill_reading_gaps(readings, requests, ask, str(tmp_path))
+        assert _rows(found) == [(1, "2021-11-24 00:00", 2.0, "landed"), (1, "2021-11-24 01:00", 4.0, "fetched")]
+        assert sorted(r.response_id for r in spark.read.parquet(f"{tmp_path}/answers").collect()) == [1, 2, 4]
+        failed = spark.read.parquet(f"{tmp_path}/failed_requests").collect()
+        assert [(r.feeder_id, r.last_status) for r in failed] == [(2, 500)]
+
+
+def test_gap_backfill_keeps_landed_readings_and_adds_new_ones(spark):
+    rows = backfill.readings_gap_backfill(spark, table_dir("sf0.001")).collect()
+    assert len({(r.feeder_id, r.ts) for r in rows}) == len(rows)
+    assert {r.source for r in rows} == {"landed", "fetched"}
+    assert all(r.dem is not None and "2021-11-24" <= r.ts < "2021-12-01" for r in rows)
