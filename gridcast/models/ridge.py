@@ -43,30 +43,24 @@ def sufficient_statistics(df: DataFrame, keys: Sequence[str], features: Sequence
 
 
 def solve_ridge(stats: pd.DataFrame, p: int, reg: float) -> pd.DataFrame:
-    """Vectorised per-row solve of the standardised ridge system."""
-    n = len(stats)
-    intercept = np.zeros(n)
-    coefs = np.zeros((n, p))
-    for r in range(n):
-        row = stats.iloc[r]
-        sy = float(row["_sy"])
-        mx = np.array([row[_stat_name("mx", i)] for i in range(p)], dtype=float)
-        if sy > 0:
-            C = np.zeros((p, p))
-            for i in range(p):
-                for j in range(i, p):
-                    C[i, j] = C[j, i] = row[_stat_name("cx", i, j)]
-            c = np.array([row[_stat_name("cy", i)] for i in range(p)], dtype=float)
-            active = np.diag(C) > 0
-            if active.any():
-                Ca = C[np.ix_(active, active)]
-                A = Ca + (reg / sy) * np.diag(np.diag(Ca))
-                coefs[r, active] = np.linalg.solve(A, c[active])
-        intercept[r] = float(row["_my"]) - mx @ coefs[r]
-    out = pd.DataFrame({"intercept": intercept})
+    """Solve the standardised ridge systems of all rows at once."""
+    def table(kind: str) -> np.ndarray:
+        return np.stack([stats[_stat_name(kind, i)].to_numpy(float) for i in range(p)], axis=1)
+
+    cov = np.zeros((len(stats), p, p))
     for i in range(p):
-        out[f"coef_{i}"] = coefs[:, i]
-    return out
+        for j in range(i, p):
+            cov[:, i, j] = cov[:, j, i] = stats[_stat_name("cx", i, j)]
+    deviation = stats["_sy"].to_numpy(float)[:, None]
+    spread = np.einsum("rii->ri", cov)
+    active = (spread > 0) & (deviation > 0)
+    # An inactive feature gets the equation b = 0.
+    cov = np.where(active[:, :, None] & active[:, None, :], cov, 0.0)
+    added = np.where(active, spread * reg / np.where(deviation > 0, deviation, 1.0), 1.0)
+    right = np.where(active, table("cy"), 0.0)
+    coefs = np.linalg.solve(cov + added[:, :, None] * np.eye(p), right[:, :, None])[:, :, 0]
+    intercept = stats["_my"].to_numpy(float) - (table("mx") * coefs).sum(axis=1)
+    return pd.DataFrame({"intercept": intercept, **{f"coef_{i}": coefs[:, i] for i in range(p)}})
 
 
 def fit_ridge(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,

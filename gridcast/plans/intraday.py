@@ -275,6 +275,40 @@ def intraday_regression_job(spark: SparkSession, folder: str) -> DataFrame:
                                    work_path(spark, "jobs", "intraday_regression"))
 
 
+# Local time from which stored models are only watched, not trained.
+WATCH_START = "2021-11-01"
+
+
+def store_watched_models(features: DataFrame, root: str, until: str) -> None:
+    """Fit each feeder on its rows before `until`; store the models and their training errors."""
+    train = training_rows(features).where(F.col("ts") < until)
+    models = store_models(ridge_models(train), f"{root}/models")
+    (predict_linear(train, models, ["feeder_id"], RIDGE_FEATURES)
+     .groupBy("feeder_id").agg(M.mae("label", "prediction").alias("train_mae"))
+     .write.mode("overwrite").parquet(f"{root}/training_errors"))
+
+
+def model_drift(features: DataFrame, root: str, since: str) -> DataFrame:
+    """Error of the stored models on each day from `since` on, beside their training error; nothing is trained."""
+    spark = features.sparkSession
+    rows = training_rows(features).where(F.col("ts") >= since)
+    (predict_linear(rows, spark.read.parquet(f"{root}/models"), ["feeder_id"], RIDGE_FEATURES)
+     .select("feeder_id", "ts", "label", "prediction").write.mode("overwrite").parquet(f"{root}/predictions"))
+    days = spark.read.parquet(f"{root}/predictions").groupBy(
+        "feeder_id", F.substring("ts", 1, 10).cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_rows"), M.mae("label", "prediction").alias("mae"))
+    return days.join(spark.read.parquet(f"{root}/training_errors"), "feeder_id")
+
+
+def stored_model_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feeder's stored model misses on new days, to tell when to train it again."""
+    root = work_path(spark, "jobs", "model_drift", source_key(folder))
+    intraday_feature_table(spark, folder).write.mode("overwrite").parquet(f"{root}/features")
+    features = spark.read.parquet(f"{root}/features")
+    store_watched_models(features, root, WATCH_START)
+    return model_drift(features, root, WATCH_START)
+
+
 def planned_vs_actual_error(spark: SparkSession, folder: str) -> DataFrame:
     """How far the schedule (pro) and the forecast (pre) were from measured demand, per feeder and hour.
 

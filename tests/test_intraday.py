@@ -63,6 +63,26 @@ def test_ridge_matches_closed_form(spark):
                                    [b0, *b], rtol=1e-6, atol=1e-9)
 
 
+def test_drift_report_scores_later_days_with_models_of_the_earlier_ones(spark):
+    folder = table_dir("sf0.001")
+    feats = intraday.training_rows(intraday.intraday_feature_table(spark, folder)).toPandas()
+    found = {(r.feeder_id, str(r.day)): r for r in intraday.stored_model_drift_report(spark, folder).collect()}
+    expected = 0
+    for fid, g in feats.groupby("feeder_id"):
+        early = g["ts"] < "2021-11-01"
+        if early.sum() < 2:
+            continue
+        x, y = g[["pro_lag1", "pre_lag1", "hour"]].to_numpy(float), g["label"].to_numpy(float)
+        b0, b = _numpy_ridge(x[early], y[early])
+        error = abs(y - b0 - x @ b)
+        for day in sorted({t[:10] for t in g["ts"][~early]}):
+            on_day, row = (g["ts"].str[:10] == day).to_numpy(), found[fid, day]
+            assert row.n_rows == on_day.sum()
+            assert [row.mae, row.train_mae] == pytest.approx([error[on_day].mean(), error[early].mean()])
+            expected += 1
+    assert len(found) == expected > 0
+
+
 def test_model_store_reload_is_exact(spark):
     out = intraday.model_store_reload(spark, table_dir("sf0.001")).toPandas()
     assert len(out) > 0
