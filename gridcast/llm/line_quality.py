@@ -2,8 +2,8 @@
 
 A line that stands in many different documents of one source (a licence note, a menu) says nothing
 about any of them.  It is removed, and a document of which little remains is rejected.  Documents
-that are copies of each other also share their lines, but there one shingle sketch prevails among
-the documents of a line; such lines stay, since removing copies is the work of deduplication.
+that are copies of each other also share their lines, so each group of near duplicates counts as one
+document of a line: removing copies is the work of deduplication.
 """
 
 from __future__ import annotations
@@ -16,23 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.common import map_batches, stored
+from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.words import Slice, joined, mix, slices, windows
 
 MIN_WORDS = 20
 #: Words in repeated 8-word windows, in percent of all words, above which a document fails.
 MAX_REPEATED = 30
 REPEAT_WINDOW = 8
-#: A line in more documents of a source than this is removed.
+#: A line in more documents of a source than this is removed; copies count as one.
 MAX_LINE_DOCUMENTS = 50
-#: Unless this share of the documents agrees in its shingle sketch: then they are copies.
-COPY_SHARE = 0.3
 #: A document is rejected if less than this share of its words remains.
 LEAST_LEFT = 0.3
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"[#*$%&|<>]"[1:-1])] = True
-STATS = ("doc_id long, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-         "n_repeat_words long, sketch long, lines array<struct<line: long, words: long>>")
+STATS = ("doc_id long, text_id long, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+         "n_repeat_words long, lines array<struct<line: long, words: long>>")
 
 
 def _per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -97,33 +96,26 @@ def _stats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(line_text[kept], minlength=len(part))
         offsets = np.concatenate([[0], np.cumsum(counts)])
 
-        sketch = np.zeros(len(part), np.uint64)
-        for k in range(len(part)):
-            own = hashes[first[k]:first[k + 1]]
-            if len(own):
-                sketch[k] = windows(own, min(5, len(own))).min()
         rows = batch.slice(part.first, len(part))
         yield pa.RecordBatch.from_arrays([
-            rows.column("doc_id"), rows.column("source"), pa.array(np.diff(first)),
+            rows.column("doc_id"), rows.column("text_id"), rows.column("source"), pa.array(np.diff(first)),
             pa.array(_per_text(chars, part.starts)), pa.array(_per_text(_SYMBOLS[part.data], part.starts)),
-            pa.array(repeats), pa.array(_per_text(_repeated(hashes, text), first)), pa.array(sketch.view(np.int64)),
+            pa.array(repeats), pa.array(_per_text(_repeated(hashes, text), first)),
             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(kinds[kept[by_text]].view(np.int64)), pa.array(words[by_text])], ["line", "words"])),
-        ], ["doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "sketch", "lines"])
+        ], ["doc_id", "text_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            "lines"])
 
 
 def common_lines(lines: DataFrame) -> DataFrame:
     """(source, line) of the lines above the limit.
 
-    `lines` has a row (source, line, doc_id, sketch) for each document and distinct line.  Counts
-    are combined before each shuffle, and a line that a third of all documents share is spread over
-    its documents' sketches first.
+    `lines` has a row (source, line, group) for each document and distinct line; a group is a set of
+    copies.  Rows are made distinct first, spread over the groups, so a line that a third of all
+    documents share is not counted by one task.
     """
-    kinds = lines.groupBy("source", "line", "sketch").agg(F.count_distinct("doc_id").alias("n"))
-    return (kinds.groupBy("source", "line").agg(F.sum("n").alias("documents"), F.max("n").alias("alike"))
-            .where((F.col("documents") > MAX_LINE_DOCUMENTS)
-                   & (F.col("alike") < COPY_SHARE * F.col("documents"))).select("source", "line"))
+    return (lines.select("source", "line", "group").distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
+            .where(F.col("n") > MAX_LINE_DOCUMENTS).select("source", "line"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -134,15 +126,20 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     n_symbols, n_dup_lines, n_repeat_words, base_failed, n_removed_words, removed_lines (hashes of
     normalised lines), kept.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("\0")).alias("source"), "text")
+    doc = F.col("doc_id").cast("long")
+    texts = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.xxhash64("text")).alias("text_id"),
+                        F.coalesce(F.col("source").cast("string"), F.lit("\0")).alias("source"), "text")
     stats = stored(map_batches(texts, _stats, STATS).withColumn("row", F.monotonically_increasing_id()), "text-stats")
-    lines = stats.select("row", "doc_id", "source", "sketch", F.inline("lines"))
-    common = stored(common_lines(lines.withColumn("doc_id", F.coalesce("doc_id", "row"))), "common-lines")
+    copies = stored(near_duplicates(texts.select(F.col("text_id").alias("doc_id"), "text")).where("not kept")
+                    .select(F.col("doc_id").alias("text_id"), "component_id").distinct(), "copy-groups")
+    grouped = stats.join(copies, "text_id", "left").withColumn("group", F.coalesce("component_id", "text_id"))
+    common = stored(common_lines(grouped.select("source", "group", F.inline("lines"))), "common-lines")
+    lines = stats.select("row", "source", F.inline("lines"))
     removed = (lines.join(common, ["source", "line"]).groupBy("row")
                .agg(F.sum("words").alias("n_removed_words"), F.collect_set("line").alias("removed_lines")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.col("n_removed_words")
-    return (stats.drop("lines", "sketch", "source").join(removed, "row", "left")
+    return (stats.drop("lines", "text_id", "source").join(removed, "row", "left")
             .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (left >= LEAST_LEFT * F.col("n_words"))).drop("row"))

@@ -93,6 +93,17 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert kept[0] == "\n".join(own[0].split("\n")[::2]) and kept[100] == copies[0]
 
 
+def test_lines_go_though_they_prevail_or_copies_share_them(spark):
+    draw = random.Random(2)
+    words = lambda n: " ".join(str(draw.randrange(10**6)) for _ in range(n))
+    note, menu = words(60), words(10)
+    depleted = [f"{note}\n{words(20)}" for _ in range(60)]
+    own, copies = [f"{menu}\n{words(30)}" for _ in range(60)], [f"{menu}\n{words(40)}"] * 40
+    docs = _docs(spark, depleted + own + copies).withColumn("source", F.lit("one"))
+    kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(docs).collect()}
+    assert kept == {60 + k: t.split("\n")[1] for k, t in enumerate(own + copies)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = mixing.mix_documents(_docs(spark)).collect()
     taken, targets = Counter(), {}
