@@ -1,6 +1,6 @@
 """Nearest neighbours through a forest of random-projection trees.
 
-Trees are split on a bounded sample of vectors.  A query opens leaves of all trees through one
+Trees are split on a bounded sample of the vectors that are searched.  A query opens leaves of all trees through one
 priority queue, the nearest cut first, until they hold a set share of the sample.  Every vector that
 lies in an opened leaf of any tree is a candidate and is ranked by its exact distance.  Queries and
 vectors meet in blocks, so nothing but each block's best rows leaves a task.
@@ -119,11 +119,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 10) -> DataFr
     if sizes is None:
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0d as score").limit(0)
     rows = stored(rows.where(F.size("vector") == sizes.n), "vectors")
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    forest = Forest(np.stack(sample.to_numpy()).astype(np.float32))
-
     equal = Window.partitionBy("vector").orderBy("vec_id")
     few = rows.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).drop("place")
+    sample = few.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
+    forest = Forest(np.stack(sample.to_numpy()).astype(np.float32))
     queries = rows.where(is_query)
     blocks = lambda n, size: max(1, -(-n // size))
     query_blocks, vector_blocks = blocks(queries.count(), QUERY_BLOCK), blocks(rows.count(), VECTOR_BLOCK)

@@ -53,6 +53,18 @@ def test_neighbours_against_brute_force(spark):
     assert near[0] == list(range(300, 310)) and hits >= 0.9 * 120 and {r.query_id for r in found} == {*near}
 
 
+def test_repeats_of_one_vector_cost_no_recall(spark):
+    points = np.random.default_rng(6).normal(size=(2000, 64))
+    points[1::3] = points[1]
+    rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found, hits, queries = nearest_neighbours(rows, "vec_id % 30 = 0").collect(), 0, range(0, 2000, 30)
+    for q in queries:
+        far = np.sqrt(((points - points[q]) ** 2).sum(1))
+        far[q] = np.inf
+        hits += len({*np.lexsort((np.arange(2000), far))[:10].tolist()} & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 0.9 * 10 * len(queries)
+
+
 def test_evidence_for_a_language_adds_up(spark):
     # made-up languages
     docs = spark.createDataFrame([(k, ("aa", "bb")[k % 2], ("lorem ipsum dolor ", "xyzzy quux plugh ")[k % 2] * 9) for k in range(40)],
