@@ -1,7 +1,8 @@
 """Nearest neighbours through a forest of random-projection trees.
 
 Trees are split on a bounded sample of the vectors that are searched.  A query opens leaves of all trees through one
-priority queue, the nearest cut first, until they hold a set share of the sample.  Every vector that
+priority queue, the nearest cut first, until they hold a set share of the sample and enough vectors
+for a whole answer.  Every vector that
 lies in an opened leaf of any tree is a candidate and is ranked by its exact distance.  Queries and
 vectors meet in blocks, so nothing but each block's best rows leaves a task.
 """
@@ -59,11 +60,12 @@ class Forest:
             found[:, tree] = node - (2**DEPTH - 1)
         return found
 
-    def opened(self, query: np.ndarray) -> np.ndarray:
-        """Which leaves (trees by leaves) the search opens for a query."""
+    def opened(self, query: np.ndarray, least: int) -> np.ndarray:
+        """Which leaves (trees by leaves) the search opens for a query; they hold `least` sampled vectors, or all."""
         margins = self.normals @ query - self.cuts
         opened = np.zeros((TREES, 2**DEPTH), bool)
-        seen, left = np.zeros(len(self.held), bool), OPENED_SHARE * len(self.held)
+        seen, enough = np.zeros(len(self.held), bool), max(least, OPENED_SHARE * len(self.held))
+        left = enough
         queue = [(0.0, tree, 0) for tree in range(TREES)]
         while queue and left > 0:
             distance, tree, node = heapq.heappop(queue)
@@ -71,7 +73,7 @@ class Forest:
                 leaf = node - (2**DEPTH - 1)
                 opened[tree, leaf] = True
                 seen |= self.held[:, tree] == leaf
-                left = OPENED_SHARE * len(seen) - np.count_nonzero(seen)
+                left = enough - np.count_nonzero(seen)
                 continue
             margin = float(margins[tree, node])
             heapq.heappush(queue, (max(distance, -margin), tree, 2 * node + 2))
@@ -91,7 +93,7 @@ def _nearest(forest: Forest, k: int):
         places = forest.leaves(points.astype(np.float32)) + tree_start
         found = []
         for query, own in zip(queries["vec_id"], queries["vector"]):
-            near = forest.opened(own.astype(np.float32)).ravel()[places].any(1) & (ids != query)
+            near = forest.opened(own.astype(np.float32), k + 1).ravel()[places].any(1) & (ids != query)
             rows = np.flatnonzero(near)
             score = np.sqrt(((points[rows] - own) ** 2).sum(1))
             best = np.lexsort((ids[rows], score))[:k]

@@ -65,6 +65,14 @@ def test_repeats_of_one_vector_cost_no_recall(spark):
     assert hits >= 0.9 * 10 * len(queries)
 
 
+def test_small_tables_give_all_neighbours(spark):
+    for n in (2, 8, 15):
+        points = np.random.default_rng(n).normal(size=(n, 16))
+        rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+        found = nearest_neighbours(rows, "true").groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == {k: min(10, n - 1) for k in range(n)}
+
+
 def test_evidence_for_a_language_adds_up(spark):
     # made-up languages
     docs = spark.createDataFrame([(k, ("aa", "bb")[k % 2], ("lorem ipsum dolor ", "xyzzy quux plugh ")[k % 2] * 9) for k in range(40)],
