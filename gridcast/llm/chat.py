@@ -11,6 +11,7 @@ texts that are new in a window are targets of the loss.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 
@@ -18,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import WORD, map_batches, stored
+from gridcast.llm.common import map_batches, stored
+from gridcast.llm.token_files import word_ids
 from gridcast.session import ship_package
 
 SPAN_TOKENS = 1536
 HISTORY_TOKENS = 384
-#: Tokens that a turn's markers and role take.
+#: Tokens that a turn's markers and line breaks take.
 MARKER_TOKENS = 4
 #: Turn numbers that are summed together.
 TURN_BLOCK = 1000
@@ -77,13 +79,25 @@ def _format(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ["conv_id", "window", "text", "context_turns", "loss"])
 
 
-def _placed(turns: DataFrame) -> DataFrame:
+def _counted(turns: DataFrame, tokenizer: str | None) -> DataFrame:
+    """Add `tokens`, what a turn takes in a formatted window."""
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = word_ids(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        size = lambda text: len(words.text_ids(text)) // 4
+        tokens = [size(_role_out(role)) + size(escape(text)) + MARKER_TOKENS
+                  for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], [*batch.schema.names, "tokens"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in turns.schema)
+    return map_batches(turns, count, f"{schema}, tokens long")
+
+
+def _placed(turns: DataFrame, tokenizer: str | None) -> DataFrame:
     """Turns with their tokens, number and first token on the conversation's line."""
-    tokens = F.regexp_count("text", F.lit(WORD)) + MARKER_TOKENS
     rows = turns.select(
         "conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text")).withColumn("tokens", tokens.cast("long"))
-    rows = rows.withColumn("block", F.coalesce(F.floor(F.col("turn") / TURN_BLOCK), F.lit(-1)))
+        F.coalesce("text", F.lit("")).alias("text"))
+    rows = _counted(rows, tokenizer).withColumn("block", F.coalesce(F.floor(F.col("turn") / TURN_BLOCK), F.lit(-1)))
     sums = rows.groupBy("conv_id", "block").agg(F.sum("tokens").alias("n"), F.count("*").alias("k"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select("conv_id", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"),
@@ -95,16 +109,17 @@ def _placed(turns: DataFrame) -> DataFrame:
                     (F.col("first") + F.col("n")).alias("first")))
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
+def format_conversations(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Windows of all conversations: conv_id, window, text, context_turns and loss (character spans).
 
     `turns` needs conv_id, turn, role and text; others are ignored.  Turns go by number, nulls
     first, repeated numbers by role and text.  A null role or text is empty.  A window is longer
-    than SPAN_TOKENS + HISTORY_TOKENS and the system turn only where a single turn is.
+    than SPAN_TOKENS + HISTORY_TOKENS and the system turn only where a single turn is.  `tokenizer`
+    defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     stretch = F.floor(F.col("first") / SPAN_TOKENS)
     crosses = (F.col("first") + F.col("tokens") > (stretch + 1) * SPAN_TOKENS).cast("long")
-    placed = stored(_placed(turns).withColumn("window", 2 * stretch + crosses), "placed-turns")
+    placed = stored(_placed(turns, tokenizer).withColumn("window", 2 * stretch + crosses), "placed-turns")
     ends = placed.groupBy("conv_id", "window").agg(F.max(F.col("first") + F.col("tokens")).alias("end"))
     line = Window.partitionBy("conv_id").orderBy("window")
     following = stored(ends.withColumn("next", F.lead("window").over(line)).where("next is not null"), "next-windows")

@@ -100,7 +100,7 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def _words(path: str) -> WordIds:
+def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
@@ -124,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     end = np.array([END_ID], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        words = word_ids(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         part, number, held, docs_held, texts = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from gridcast.llm import chat
 from gridcast.llm.language import identify_languages
@@ -37,6 +39,21 @@ def test_long_conversations_come_back_whole(spark, monkeypatch):
         assert (found[conv].loss_chars, found[conv].loss_sha256) == (len(spoken), digest(spoken))
 
 
+def _tokens(role, text):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return sum(len(whole.encode(t, add_special_tokens=False).ids) for t in (role, text)) + chat.MARKER_TOKENS
+
+
+def test_windows_keep_to_the_budget_in_tokens(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SPAN_TOKENS", 120)
+    # made-up turns without white space
+    turns = [(1, k, ("user", "assistant")[k % 2], f"x{k}=f(a[{k}],b);" * 2) for k in range(40)]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    new = [chat.read_window(w.text)[w.context_turns:] for w in windows]
+    assert sum(map(len, new)) == 40 and max(map(len, new)) > 1
+    assert all(sum(_tokens(*turn) for turn in own) <= 120 for own in new)
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(4)
     points = draw.normal(size=(600, 8))
