@@ -4,7 +4,7 @@ Prefix sums of turn tokens place every turn on the line of its conversation.  Th
 stretches of SPAN_TOKENS; the turns that lie within a stretch make a window, and a turn that crosses
 a cut is a window of its own.  So where a turn goes follows from its own place alone, and a
 conversation of any length is formatted by many tasks.  Every window starts with the conversation's
-system turn and the last turns before it, up to HISTORY_TOKENS.  These are repeats: only assistant
+system turn and the last turns before it, up to HISTORY_TOKENS, from whichever windows.  These are repeats: only assistant
 texts that are new in a window are targets of the loss.
 """
 
@@ -120,15 +120,15 @@ def format_conversations(turns: DataFrame, tokenizer: str | None = None) -> Data
     stretch = F.floor(F.col("first") / SPAN_TOKENS)
     crosses = (F.col("first") + F.col("tokens") > (stretch + 1) * SPAN_TOKENS).cast("long")
     placed = stored(_placed(turns, tokenizer).withColumn("window", 2 * stretch + crosses), "placed-turns")
-    ends = placed.groupBy("conv_id", "window").agg(F.max(F.col("first") + F.col("tokens")).alias("end"))
-    line = Window.partitionBy("conv_id").orderBy("window")
-    following = stored(ends.withColumn("next", F.lead("window").over(line)).where("next is not null"), "next-windows")
+    starts = stored(placed.groupBy("conv_id", "window").agg(F.min("first").alias("start")), "window-starts")
     system = (F.col("number") == 0) & (F.col("role") == "system")
     columns = ["conv_id", "window", "number", "role", "text"]
-    history = (placed.where(~system).join(following, ["conv_id", "window"])
-               .where(F.col("end") - F.col("first") <= HISTORY_TOKENS).drop("window").withColumnRenamed("next", "window"))
-    heads = placed.where(system).drop("window").join(
-        following.select("conv_id", F.col("next").alias("window")), "conv_id")
+    last = 2 * F.floor((F.col("first") + HISTORY_TOKENS) / SPAN_TOKENS) + 1  # that can begin so soon after the turn
+    later = F.filter(F.sequence("window", last), lambda w: w > F.col("window"))
+    history = (placed.where(~system).withColumn("window", F.explode(later)).join(starts, ["conv_id", "window"])
+               .where(F.col("start") - F.col("first") <= HISTORY_TOKENS))
+    heads = (placed.where(system).withColumnRenamed("window", "own").join(starts, "conv_id")
+             .where(F.col("window") > F.col("own")))
     rows = placed.select(*columns, F.lit(False).alias("repeated")).unionByName(
         history.unionByName(heads, allowMissingColumns=True).select(*columns, F.lit(True).alias("repeated")))
     grouped = rows.groupBy("conv_id", "window").agg(

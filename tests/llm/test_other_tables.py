@@ -54,6 +54,21 @@ def test_windows_keep_to_the_budget_in_tokens(spark, monkeypatch):
     assert all(sum(_tokens(*turn) for turn in own) <= 120 for own in new)
 
 
+def test_windows_begin_with_all_turns_that_fit_the_history(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SPAN_TOKENS", 60)
+    monkeypatch.setattr(chat, "HISTORY_TOKENS", 40)
+    # made-up turns
+    turns = [("system" if k == 0 else ("user", "assistant")[k % 2], f"{k} " + "w " * (k * 7 % 11)) for k in range(60)]
+    rows = spark.createDataFrame([(1, k, *t) for k, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    first, at = np.cumsum([0] + [_tokens(*t) for t in turns]), 0
+    for w in sorted(chat.format_conversations(rows).collect(), key=lambda w: w.window):
+        found = chat.read_window(w.text)
+        history = [turns[k] for k in range(at) if k == 0 or first[at] - first[k] <= 40]
+        assert found[:w.context_turns] == history
+        at += len(found) - w.context_turns
+    assert at == 60
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(4)
     points = draw.normal(size=(600, 8))
