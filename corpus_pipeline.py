@@ -42,8 +42,8 @@ def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of every document, and the scores of its best segmentations."""
-    return encode_texts(docs).select("doc_id", "source", "pieces", "scores")
+    """Piece ids of every document, and its other best segmentations with all scores."""
+    return encode_texts(docs).select("doc_id", "source", "pieces", "scores", "changes")
 
 
 STAGES = [("quality rules", quality_rules), ("toxicity", toxicity), ("near duplicates", near_dedup),

@@ -23,7 +23,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.common import map_batches
@@ -34,6 +34,7 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}{_LATIN}]*[{_LATIN}]*")
 CROSSING = re.compile(f"[{_LATIN}][^{SPACE}{_LATIN}]|[^{SPACE}]{SPACE}")
 #: Score of a byte that stands for part of a character without a piece.
 BYTE_SCORE = -25.0
+_CHANGES = pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32()), ("pieces", pa.list_(pa.int32()))])))
 #: Units that a worker remembers.  When full, it keeps those met first: common ones come early.
 UNITS_HELD, UNITS_KEPT = 400_000, 150_000
 
@@ -102,6 +103,7 @@ class UnitTable(dict):
 
     def __init__(self, model: PieceModel, n: int):
         self.model, self.n = model, n
+        self.again = lru_cache(10_000)(model.segmentations)
         self.ids: list[bytes] = []
         self.scores = np.full((UNITS_KEPT, n), -math.inf)
 
@@ -120,30 +122,45 @@ class UnitTable(dict):
         self.scores[row, :len(found)] = [s for s, _ in found]
         return row
 
-    def segment(self, text: str) -> tuple[bytes, list[float]]:
-        """Piece ids of the best segmentation of a whole text, and the n best scores."""
+    def segment(self, text: str) -> tuple[bytes, list[float], list[list[dict]]]:
+        """Piece ids of a whole text's best segmentation, the n best scores, and what the others change.
+
+        Ids are kept for the best segmentation of a unit alone; the few units in which another
+        segmentation of the text differs are searched again.
+        """
         if not text:
-            return b"", [0.0]
+            return b"", [0.0], []
         if len(self) > UNITS_HELD:
             self.shrink()
-        rows = list(map(self.__getitem__, UNIT.findall((SPACE + text.replace(" ", SPACE)))[:-1]))
-        return b"".join(map(self.ids.__getitem__, rows)), best_sums(self.scores[rows], self.n)
-
-
-def best_sums(scores: np.ndarray, n: int) -> list[float]:
+        units = UNIT.findall((SPACE + text.replace(" ", SPACE)))[:-1]
+        rows = list(map(self.__getitem__, units))
+        ids = list(map(self.ids.__getitem__, rows))
+        best = best_sums(self.scores[rows], self.n)
+        differ = {k for _, choices in best for k in choices}
+        found = {k: self.again(units[k], self.n) for k in differ}
+        starts = {k: sum(map(len, ids[:k])) // 4 for k in differ}
+        changes = [[{"start": starts[k], "size": len(ids[k]) // 4, "pieces": found[k][choice][1]}
+                    for k, choice in sorted(choices.items(), reverse=True)] for _, choices in best[1:]]
+        return b"".join(ids), [s for s, _ in best], changes
+
+
+def best_sums(scores: np.ndarray, n: int) -> list[tuple[float, dict[int, int]]]:
     """The n largest sums of one score from each row, whose scores fall from left to right.
 
-    Only the n - 1 rows with the least loss from first to second choice can differ from the best.
+    Each comes with the rows that don't give their first score, and which they give.  Only the n - 1 rows with the least loss from first to second choice can differ from the best.
     """
     best = float(scores[:, 0].sum())
     if n == 1:
-        return [best]
+        return [(best, {})]
     loss = scores[:, 0] - scores[:, 1]
     near = np.argpartition(loss, n - 2)[:n - 1] if len(loss) >= n else np.arange(len(loss))
-    sums = np.zeros(1)
-    for row in scores[near]:
-        sums = np.sort((sums[:, None] + (row - row[0])).ravel())[::-1][:n]
-    return [best + float(s) for s in sums if s > -math.inf]
+    sums, choices = np.zeros(1), [{}]
+    for k, row in zip(near.tolist(), scores[near]):
+        total = (sums[:, None] + (row - row[0])).ravel()
+        order = np.argsort(-total, kind="stable")[:n]
+        sums = total[order]
+        choices = [choices[j // n] | ({k: j % n} if j % n else {}) for j in order.tolist()]
+    return [(best + float(s), c) for s, c in zip(sums, choices) if s > -math.inf]
 
 
 @lru_cache(maxsize=2)
@@ -152,9 +169,11 @@ def _table(path: str, n: int) -> UnitTable:
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, n: int = 3) -> DataFrame:
-    """Add `pieces` (ids of the best segmentation) and `scores` (of the n best) to each row.
+    """Add `pieces` (ids of the best segmentation), `scores` (of the n best) and `changes` to each row.
 
-    `docs` needs a column text.  A null text has null pieces and scores, an empty one none and the
+    `changes` has an entry for each segmentation after the best: the few stretches of `pieces` that
+    differ, last first, with the pieces that stand there instead; `segmentation` applies them.
+    `docs` needs a column text.  A null text has nulls in all three, an empty one no pieces and the
     score 0.  `model` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -166,11 +185,26 @@ def encode_texts(docs: DataFrame, model: str | None = None, n: int = 3) -> DataF
         ends = pa.array(np.cumsum([0, *sizes]), pa.int32())
         pieces = pa.ListArray.from_arrays(ends, flat, mask=missing)
         scores = pa.array([f and f[1] for f in found], pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pieces, scores], [*batch.schema.names, "pieces", "scores"])
+        changes = pa.array([f and f[2] for f in found], _CHANGES)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pieces, scores, changes],
+                                         [*batch.schema.names, "pieces", "scores", "changes"])
 
-    rows = docs.drop("pieces", "scores")
+    rows = docs.drop("pieces", "scores", "changes")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return map_batches(rows, encode, f"{schema}, pieces array<int>, scores array<double>")
+    return map_batches(rows, encode, f"{schema}, pieces array<int>, scores array<double>, "
+                                     "changes array<array<struct<start: int, size: int, pieces: array<int>>>>")
+
+
+def segmentation(k: int) -> Column:
+    """Piece ids of the k-th best segmentation (from 1) of rows of `encode_texts`; null if there are fewer."""
+    if k == 1:
+        return F.col("pieces")
+
+    def change(ids: Column, c: Column) -> Column:
+        after = c["start"] + c["size"] + 1
+        return F.concat(F.slice(ids, F.lit(1), c["start"]), c["pieces"], F.slice(ids, after, F.size(ids)))
+
+    return F.aggregate(F.get("changes", F.lit(k - 2)), F.col("pieces"), change)
 
 
 def decode_texts(rows: DataFrame, model: str | None = None) -> DataFrame:

@@ -56,10 +56,10 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of each document, the scores of its best segmentations, and whether it decodes unchanged."""
+    """Pieces of each document, its other best segmentations with all scores, and whether it decodes unchanged."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     return decode_texts(encode_texts(docs)).select(
-        "doc_id", "pieces", "scores", F.size("pieces").alias("n_pieces"),
+        "doc_id", "pieces", "scores", "changes", F.size("pieces").alias("n_pieces"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("unchanged"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridcast.llm import line_quality, mixing
 from gridcast.llm.components import components
 from gridcast.llm.near_duplicates import near_duplicates
-from gridcast.llm.pieces import PieceModel, best_sums, decode_texts, encode_texts
+from gridcast.llm.pieces import PieceModel, best_sums, decode_texts, encode_texts, segmentation
 from gridcast.llm.sharding import shard_documents, write_shards
 from gridcast.llm.token_files import pack, read_token_files, unpack, write_token_files
 from gridcast.llm.toxicity import find_toxic
@@ -155,6 +155,17 @@ def test_pieces_decode_to_the_text(spark):
         assert r.decoded == r.text and (r.scores is None or r.scores == sorted(r.scores, reverse=True))
 
 
+def test_every_segmentation_decodes_to_the_text(spark):
+    rows = encode_texts(_docs(spark))
+    found = [decode_texts(rows.withColumn("pieces", segmentation(k))).collect() for k in (1, 2, 3)]
+    seen = defaultdict(set)
+    for k, r in ((k, r) for k, part in enumerate(found) for r in part if r.scores and k < len(r.scores)):
+        assert r.decoded == r.text
+        seen[r.doc_id].add(tuple(r.pieces))
+    assert all(len(seen[r.doc_id]) == len(r.scores) for r in found[0] if r.scores)
+    assert max(map(len, seen.values())) == 3
+
+
 def test_segmentations_are_the_best(spark):
     import os
 
@@ -170,7 +181,9 @@ def test_segmentations_are_the_best(spark):
         assert [s for s, _ in model.segmentations(unit, 4)] == pytest.approx(sorted(every(unit), reverse=True)[:4])
     scores = -np.sort(np.random.default_rng(0).random((5, 3)), axis=1)
     sums = sorted((sum(x) for x in np.array(np.meshgrid(*scores)).reshape(5, -1).T), reverse=True)
-    assert best_sums(scores, 3) == pytest.approx(sums[:3])
+    best = best_sums(scores, 3)
+    assert [s for s, _ in best] == pytest.approx(sums[:3])
+    assert [sum(scores[k, c.get(k, 0)] for k in range(5)) for _, c in best] == pytest.approx(sums[:3])
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
