@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import read_corpus, stored
+from gridcast.llm.common import numbered, read_corpus, stored
 from gridcast.llm.line_quality import keep_good_documents
 from gridcast.llm.mixing import mix_documents
 from gridcast.llm.near_duplicates import near_duplicates
@@ -36,9 +36,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    copies = stored(mix_documents(docs).where("copies > 0").select("doc_id", "copies"), "copies")
+    rows = numbered(docs, "mixing-input")
+    copies = stored(mix_documents(rows, carried=("_row",)).where("copies > 0").select("_row", "copies"), "copies")
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies, "doc_id").withColumn("_copy", repeated).select(*docs.columns)
+    return rows.join(copies, "_row").withColumn("_copy", repeated).select(*docs.columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

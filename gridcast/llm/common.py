@@ -34,6 +34,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, label: str) -> DataFrame:
+    """Stored rows with `_row`, a number of each row that is the same whenever they are read."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), label)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """Apply a function of one Arrow batch to all rows, BATCH_ROWS at once, with the package on the workers."""

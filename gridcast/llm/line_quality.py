@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import map_batches, stored
+from gridcast.llm.common import map_batches, numbered, stored
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.words import Slice, joined, mix, slices, windows
 
@@ -167,8 +167,12 @@ def _without_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns, their texts without the removed lines."""
-    verdicts = judge_documents(docs).where("kept").select("doc_id", "removed_lines")
-    passed = docs.join(verdicts, "doc_id")
+    """The documents that pass, with all their columns, their texts without the removed lines.
+
+    Every row is judged by itself, also if its doc_id is null or repeated.
+    """
+    rows = numbered(docs, "quality-input")
+    verdicts = judge_documents(rows.withColumn("doc_id", F.col("_row"))).where("kept")
+    passed = rows.join(verdicts.select(F.col("doc_id").alias("_row"), "removed_lines"), "_row")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_batches(passed.select(*docs.columns, "removed_lines"), _without_lines, schema)

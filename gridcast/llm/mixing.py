@@ -91,8 +91,8 @@ def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["source", "size", "source_size", "target"]].assign(copies=copies, more=more)
 
 
-def mix_documents(docs: DataFrame, seed: int = 29) -> DataFrame:
-    """doc_id, source, size, source_size, target and copies of each document.
+def mix_documents(docs: DataFrame, seed: int = 29, carried: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, source, size, source_size, target and copies of each document, and its `carried` columns.
 
     `docs` needs doc_id, source and text.  Size is the number of words (a null text has none); a
     null source is a source of its own.  Targets need one number per source on the driver, and one
@@ -101,7 +101,7 @@ def mix_documents(docs: DataFrame, seed: int = 29) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", F.col("source").cast("string"), words.alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", F.col("source").cast("string"), words.alias("size"), *carried), "sizes")
     lengths = stored(sizes.groupBy("source", "size").agg(F.count("*").alias("n")), "lengths")
     totals = {r.source: r.total for r in lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("total")).collect()}
     targets = source_targets(totals)
@@ -113,5 +113,5 @@ def mix_documents(docs: DataFrame, seed: int = 29) -> DataFrame:
         "fitted").withColumnsRenamed({"source": "_source", "size": "_size"})
     drawn = seeded_rank(sizes, ["source", "size"], [F.col("doc_id")], seed, "doc_id", "_rank")
     return (drawn.join(fitted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", "size", "source_size", "target", *carried,
                     (F.col("copies") + (F.col("_rank") < F.col("more")).cast("long")).alias("copies")))

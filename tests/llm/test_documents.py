@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridcast.llm import line_quality, mixing
 from gridcast.llm.components import components
 from gridcast.llm.near_duplicates import near_duplicates
@@ -116,6 +117,17 @@ def test_mix_meets_its_targets(spark):
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in again}
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{k}x{j}" for j in range(30)) for k in range(6)]
+    rows = [(i, t, "one", 1, "x", "y") for i, t in zip((None, None, 1, 1, 2, 2), texts)] + [(2, texts[5], "one", 1, "x", "y")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    given = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.quality_rules(spark, docs, "").collect()) == given
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mixing(spark, docs, "").collect())
+    assert sum(mixed.values()) in (10, 11) and all(given[k] <= n <= 2 * given[k] for k, n in mixed.items())
+    assert set(mixed) == set(given)
+
+
 def test_targets_share_what_a_full_source_leaves():
     assert mixing.source_targets({"b": 100, "a": 10, None: 100}) == pytest.approx({"a": 20, "b": 590 / 3 * 1, None: 295 / 3})
 
