@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.collocations import collocations
 from gridcast.llm.common import read_corpus
 from gridcast.llm.language import identify_languages
 from gridcast.llm.line_quality import judge_documents
 from gridcast.llm.mixing import mix_documents
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.pieces import decode_texts, encode_texts
+from gridcast.llm.repeated_passages import remove_repeated_passages
 from gridcast.llm.sharding import shard_documents
 from gridcast.llm.token_files import read_token_files, write_token_files
 from gridcast.llm.toxicity import find_toxic
@@ -73,3 +75,16 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth."""
     return nearest_neighbours(read_corpus(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_corpus(spark, folder, "documents"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands elsewhere too, and a digest of the rest."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return remove_repeated_passages(read_corpus(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

@@ -67,9 +67,12 @@ class Slice:
         """Hashes of the byte spans from begin to end."""
         return mix((sums[end] - sums[begin]) * _power(len(self.data) + 1)[1][begin])
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where words begin and end, and the first word of each text (one more than texts)."""
-        inside = _IN_WORD[self.data]
+    def words(self, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where words begin and end, and the first word of each text (one more than texts).
+
+        `in_word` tells for each byte value whether words hold it.
+        """
+        inside = in_word[self.data]
         edge = np.zeros(len(inside) + 1, bool)
         edge[self.starts] = True
         begin, end = inside.copy(), inside.copy()
@@ -80,10 +83,10 @@ class Slice:
 
 
 def slices(texts: pa.Array) -> Iterator[Slice]:
-    """Cut a string column into slices; a null counts as an empty text."""
+    """Cut a string or binary column into slices; a null counts as an empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    raw = texts.fill_null("").cast(pa.large_string())
+    raw = texts.cast(pa.large_binary()).fill_null(b"")
     starts = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset:raw.offset + len(raw) + 1]
     data = np.frombuffer(raw.buffers()[2], np.uint8) if raw.buffers()[2] else np.zeros(0, np.uint8)
     first = 0
