@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import stored
+from gridcast.llm.common import only_result, stored
 
 
 def _least(edges: DataFrame, label: str) -> DataFrame:
@@ -41,7 +41,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where("u != v").select("u", "v").distinct(), "links")
     state = None
     while True:
-        edges = stored(_small_star(_large_star(edges)), "stars")
+        edges = only_result(lambda links: _small_star(_large_star(links)), edges, label="stars")
         new = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if new == state:
             break

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import map_batches, numbered, stored
+from gridcast.llm.common import map_batches, numbered, only_result, packed, stored
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.words import Slice, joined, mix, slices, windows
 
@@ -23,8 +23,9 @@ MIN_WORDS = 20
 #: Words in repeated 8-word windows, in percent of all words, above which a document fails.
 MAX_REPEATED = 30
 REPEAT_WINDOW = 8
-#: A line in more documents of a source than this is removed; copies count as one.
-MAX_LINE_DOCUMENTS = 50
+#: A line in more than this share of a source's documents is removed, and in more than this many;
+#: copies count as one document.
+MAX_LINE_SHARE, MAX_LINE_DOCUMENTS = 0.01, 50
 #: A document is rejected if less than this share of its words remains.
 LEAST_LEFT = 0.3
 
@@ -75,8 +76,8 @@ def _stats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for part in slices(batch.column("text")):
         begin, end, first = part.words()
         text = np.repeat(np.arange(len(part)), np.diff(first))
-        hashes = part.spans(part.sums(folded=True), begin, end)
         exact = part.sums()
+        words = part.spans(exact, begin, end)
         inside = np.zeros(len(part.data) + 1, np.int8)
         inside[begin] += 1
         inside[end] -= 1
@@ -89,9 +90,9 @@ def _stats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         lines = np.bincount(line_text, minlength=len(part))
         repeats = lines - np.bincount(line_text[distinct], minlength=len(part))
 
-        kinds = joined(hashes, line_first, line_end)
+        kinds = joined(part.spans(part.sums(folded=True), begin, end), line_first, line_end)
         _, kept, kind = np.unique(mix(kinds + salt), return_index=True, return_inverse=True)
-        words = np.bincount(kind, line_end - line_first, minlength=len(kept)).astype(np.int64)
+        in_line = np.bincount(kind, line_end - line_first, minlength=len(kept)).astype(np.int64)
         by_text = np.argsort(line_text[kept], kind="stable")
         counts = np.bincount(line_text[kept], minlength=len(part))
         offsets = np.concatenate([[0], np.cumsum(counts)])
@@ -100,22 +101,24 @@ def _stats(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             rows.column("doc_id"), rows.column("text_id"), rows.column("source"), pa.array(np.diff(first)),
             pa.array(_per_text(chars, part.starts)), pa.array(_per_text(_SYMBOLS[part.data], part.starts)),
-            pa.array(repeats), pa.array(_per_text(_repeated(hashes, text), first)),
+            pa.array(repeats), pa.array(_per_text(_repeated(words, text), first)),
             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
-                [pa.array(kinds[kept[by_text]].view(np.int64)), pa.array(words[by_text])], ["line", "words"])),
+                [pa.array(kinds[kept[by_text]].view(np.int64)), pa.array(in_line[by_text])], ["line", "words"])),
         ], ["doc_id", "text_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "lines"])
 
 
 def common_lines(lines: DataFrame) -> DataFrame:
-    """(source, line) of the lines above the limit.
+    """(source, line) of the lines above the limits.
 
     `lines` has a row (source, line, group) for each document and distinct line; a group is a set of
     copies.  Rows are made distinct first, spread over the groups, so a line that a third of all
     documents share is not counted by one task.
     """
+    documents = lines.select("source", "group").distinct().groupBy("source").agg(F.count("*").alias("documents"))
     return (lines.select("source", "line", "group").distinct().groupBy("source", "line").agg(F.count("*").alias("n"))
-            .where(F.col("n") > MAX_LINE_DOCUMENTS).select("source", "line"))
+            .where(F.col("n") > MAX_LINE_DOCUMENTS).join(documents, "source")
+            .where(F.col("n") > MAX_LINE_SHARE * F.col("documents")).select("source", "line"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -126,6 +129,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     n_symbols, n_dup_lines, n_repeat_words, base_failed, n_removed_words, removed_lines (hashes of
     normalised lines), kept.
     """
+    return only_result(_judge, docs.select("doc_id", "source", "text"), label="quality")
+
+
+def _judge(docs: DataFrame) -> DataFrame:
     doc = F.col("doc_id").cast("long")
     texts = docs.select(doc.alias("doc_id"), F.coalesce(doc, F.xxhash64("text")).alias("text_id"),
                         F.coalesce(F.col("source").cast("string"), F.lit("\0")).alias("source"), "text")
@@ -169,10 +176,10 @@ def _without_lines(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns, their texts without the removed lines.
 
-    Every row is judged by itself, also if its doc_id is null or repeated.
+    Every row is judged by itself, also if its doc_id is null or repeated.  Other columns may have any name.
     """
-    rows = numbered(docs, "quality-input")
+    rows, columns = packed(docs, ("source", "text"))
+    rows = numbered(rows, "quality-input")
     verdicts = judge_documents(rows.withColumn("doc_id", F.col("_row"))).where("kept")
-    passed = rows.join(verdicts.select(F.col("doc_id").alias("_row"), "removed_lines"), "_row")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(passed.select(*docs.columns, "removed_lines"), _without_lines, schema)
+    passed = rows.join(verdicts.select(F.col("doc_id").alias("_row"), "removed_lines"), "_row").drop("_row")
+    return map_batches(passed, _without_lines, passed.drop("removed_lines").schema).select(*columns)

@@ -1,8 +1,9 @@
 """Mix sources to target sizes: each source gives as many words as its weight asks for.
 
-Documents are counted by their exact length.  A source's budget is first shared over the lengths in
-proportion; what remains is filled by bounded-knapsack dynamic programming over the lengths, which
-nearly always hits the budget exactly.  Then each length's count is drawn in seeded order.
+Documents are counted by their exact length.  All but a few documents' words of a source's budget are
+shared over the lengths in proportion, so short and long documents have the same chance; what remains
+is filled by bounded-knapsack dynamic programming over the lengths, which nearly always hits the
+budget exactly.  Then each length's count is drawn in seeded order.
 """
 
 from __future__ import annotations
@@ -72,7 +73,11 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, target: float) -> tuple
     if total == 0:
         return 0, np.zeros(len(lengths), np.int64)
     copies, budget = divmod(round(target), total)
-    taken = (counts * (budget / total)).astype(np.int64)
+    # Shares are rounded along the lengths, so rounding adds or takes less than the longest document.
+    order = np.argsort(lengths, kind="stable")
+    share = max(0, budget - int(lengths.max())) / total
+    taken = np.zeros(len(counts), np.int64)
+    taken[order] = np.diff(np.floor(np.cumsum(counts[order]) * share + 0.5), prepend=0)
     budget -= int((taken * lengths).sum())
     for k in np.argsort(-lengths, kind="stable"):
         if budget <= EXACT_BUDGET:

@@ -8,7 +8,8 @@
 4. Pairs whose minima agree too rarely are set aside; the others are confirmed on full sets.
 5. Links give components.  Buckets that had more documents than hubs and still hold more than one
    component are compared whole: the documents outside the largest component, in blocks, against
-   the others.  So no pair that shares a bucket goes unlinked.
+   the others, in slices.  So no pair that shares a bucket goes unlinked, and no task reads more
+   than a block and a slice.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import map_batches, stored
+from gridcast.llm.common import map_batches, only_result, stored
 from gridcast.llm.components import components
 from gridcast.llm.words import mix, shingles, slices
 from gridcast.session import ship_package
@@ -35,6 +36,8 @@ LEAST_AGREEMENT = 0.58
 HUBS = 4
 #: Documents compared at once with the rest of their bucket.
 BLOCK = 256
+#: About as many other documents meet a block in one task.
+SLICE = 1024
 
 _SEEDS = np.random.default_rng(5381)
 _FACTOR = _SEEDS.integers(0, 2**31, BANDS * BAND_ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -105,7 +108,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by (cell, block), a block's own documents first: link them to all that follow.
+    """Rows sorted by (cell, block, slice), a block's own documents first: link them to all that follow.
 
     Only the block's documents are held; for each other document, common shingles are counted
     through one sorted list of the block's shingles.
@@ -114,7 +117,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         lists = batch.column("shingles")
         ends, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
-        keys = zip(batch.column("cell").to_pylist(), batch.column("block").to_pylist())
+        keys = zip(*(batch.column(c).to_pylist() for c in ("cell", "block", "slice")))
         own, ids, groups = (batch.column(c).to_pylist() for c in ("own", "doc_id", "component"))
         us, vs = [], []
         for k, key in enumerate(keys):
@@ -158,17 +161,20 @@ def _rest_of_large_buckets(members: DataFrame, large: DataFrame, groups: DataFra
         return apart.select(F.col("doc_id").alias("u"), F.col("doc_id").alias("v")).limit(0)
     blocks = apart.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     inside = placed.select(F.col("component").alias("cell"), "doc_id", "component").distinct()
-    others = (inside.unionByName(apart).join(stored(blocks, "blocks"), "cell")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
-              .select("cell", "block", "doc_id", "component", F.lit(False).alias("own")))
-    own = (apart.join(stored(blocks, "blocks"), "cell")
-           .select("cell", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"),
-                   "doc_id", "component", F.lit(True).alias("own")))
+    against = inside.unionByName(apart)
+    slices_of = against.groupBy("cell").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
+    parts = stored(blocks.join(slices_of, "cell"), "blocks")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    others = (against.join(parts, "cell").withColumn("block", each("blocks"))
+              .select("cell", "block", dealt("slices").alias("slice"), "doc_id", "component", F.lit(False).alias("own")))
+    own = (apart.join(parts, "cell").withColumn("slice", each("slices"))
+           .select("cell", dealt("blocks").alias("block"), "slice", "doc_id", "component", F.lit(True).alias("own")))
     needed = stored(inside.select("doc_id").unionByName(apart.select("doc_id")).distinct(), "needed")
     sets = stored(map_batches(texts.join(needed, "doc_id", "left_semi"), _full_sets,
                               "doc_id long, shingles array<long>"), "sets")
     rows = (own.unionByName(others).join(sets, "doc_id")
-            .repartition("cell", "block").sortWithinPartitions("cell", "block", F.desc("own"), "doc_id"))
+            .repartition("cell", "block", "slice").sortWithinPartitions("cell", "block", "slice", F.desc("own"), "doc_id"))
     return rows.mapInArrow(_compare_blocks, "u long, v long").distinct()
 
 
@@ -181,7 +187,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null component_id and are kept.  Rows that repeat an id count as one document.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return only_result(_near_duplicates, docs.select(F.col("doc_id").cast("long"), "text"), label="near-duplicates")
+
+
+def _near_duplicates(texts: DataFrame) -> DataFrame:
     sketches = stored(map_batches(
         texts, _sketch, "doc_id long, n_shingles long, set_sum long, set_mark long, minima binary"), "sketches")
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")

@@ -81,16 +81,22 @@ class PieceModel:
             into[end].append((total, score, start, ids))
             if total > best[end]:
                 best[end] = total
-        heap, done = [(-best[size], size, 0.0, ())], []
+        # The pieces behind a place are a chain of links, which entries share; numbers settle ties.
+        heap, done, number = [(-best[size], 0, size, 0.0, None)], [], 0
         while heap:
-            total, at, behind, path = heapq.heappop(heap)
+            total, _, at, behind, link = heapq.heappop(heap)
             if at == 0:
-                done.append((-total, path))
+                path: list[int] = []
+                while link:
+                    ids, link = link
+                    path += ids
+                done.append((-total, tuple(path)))
                 if len(done) == n:
                     break
                 continue
             for ahead, score, start, ids in into[at]:
-                heapq.heappush(heap, (-(behind + ahead), start, behind + score, ids + path))
+                number -= 1
+                heapq.heappush(heap, (-(behind + ahead), number, start, behind + score, (ids, link)))
         return done
 
     def decode(self, ids: np.ndarray) -> str:

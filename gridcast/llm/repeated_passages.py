@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import map_batches, stored
+from gridcast.llm.common import map_batches, only_result, stored
 from gridcast.llm.key_filter import key_filter, passes
 from gridcast.llm.words import Slice, mix, slices
 
@@ -119,12 +119,19 @@ def _split(width: int) -> Callable:
 
 def _settle(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups that are repeated as a whole, and one of each hull whose core has several."""
+    settled = only_result(_compare, groups, label="settled-groups")
+    return settled.where("repeated").select(*KEYS, "first", "last"), settled.where("split")
+
+
+def _compare(groups: DataFrame) -> DataFrame:
     groups = stored(groups.withColumn("row", F.monotonically_increasing_id()), "string-groups")
-    hulls = stored(groups.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min("row").alias("row")), "hulls")
-    several = hulls.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1").select("core")
-    repeated = groups.join(hulls.where("n > 1").select("core", "hull"), ["core", "hull"], "left_semi")
-    split = groups.join(hulls.join(several, "core", "left_semi").select("row"), "row", "left_semi")
-    return repeated.select(*KEYS, "first", "last"), split
+    hulls = stored(groups.groupBy("core", "hull").agg(F.count("*").alias("n"), F.min("row").alias("one")), "hulls")
+    several = hulls.groupBy("core").agg((F.count("*") > 1).alias("several"))
+    wanted = hulls.join(several, "core").where("several or n > 1")
+    return (groups.join(wanted, ["core", "hull"])
+            .select(*KEYS, "first", "last", "anchor", (F.col("n") > 1).alias("repeated"),
+                    (F.col("several") & (F.col("row") == F.col("one"))).alias("split"))
+            .where("repeated or split"))
 
 
 def _with_text(texts: DataFrame, found: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(b".,!?;:*#%&$")
         text = word.decode()
-        if stem and len(stem) < len(word) and stem.decode().isalpha():
+        # Lower case turns some letters into a letter and a mark, which stays with what follows.
+        if stem and len(stem) < len(word) and stem.decode().lower().isalpha():
             ids = self[stem] + self[word[len(stem):]]
         elif text.isalpha() and text.islower() and is_normalized("NFC", text):
             # one run of lower-case letters: nothing to normalise or to split

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridcast.llm.common import map_batches, stored
 from gridcast.llm.words import Slice, slices
@@ -137,8 +138,7 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
 
     added = [f"p_{name}" for name in chain.labels]
     rows = docs.drop(*added)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + [f"`{c}` double" for c in added])
-    return map_batches(rows, score, schema)
+    return map_batches(rows, score, StructType([*rows.schema, *[StructField(c, DoubleType()) for c in added]]))
 
 
 def find_toxic(docs: DataFrame, labels: DataFrame, names: tuple[str, ...] = ("quality", "toxic")) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridcast.llm import line_quality, mixing
+from gridcast.llm import near_duplicates as near_duplicates_module
 from gridcast.llm.components import components
 from gridcast.llm.near_duplicates import near_duplicates
 from gridcast.llm.pieces import PieceModel, best_sums, decode_texts, encode_texts, segmentation
@@ -82,6 +83,21 @@ def test_repeated_text_counts(spark):
     assert [found[k].kept for k in range(5)] == [False, False, False, False, True]
 
 
+def test_repeated_windows_tell_cases_apart(spark):
+    words = "One Two Three Four Five Six Seven Eight"
+    found = {r.doc_id: r for r in line_quality.judge_documents(_docs(spark, [f"{words} x {words.lower()}", f"{words} x {words}"])).collect()}
+    assert [found[k].n_repeat_words for k in (0, 1)] == [0, 16]
+
+
+def test_lines_are_common_by_their_share_of_a_large_source(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "MAX_LINE_DOCUMENTS", 3)
+    monkeypatch.setattr(line_quality, "MAX_LINE_SHARE", 0.1)
+    lines = spark.createDataFrame([("big", k % 10, k) for k in range(100)] + [("big", 77, k) for k in range(11)]
+                                  + [("small", 5, k) for k in range(4)] + [("small", 6, k) for k in range(3)],
+                                  "source string, line long, group long")
+    assert {tuple(r) for r in line_quality.common_lines(lines).collect()} == {("big", 77), ("small", 5)}
+
+
 def test_shared_lines_go_and_copies_stay(spark):
     draw = random.Random(1)
     words = lambda n: " ".join(str(draw.randrange(10**6)) for _ in range(n))
@@ -117,6 +133,30 @@ def test_mix_meets_its_targets(spark):
     assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in again}
 
 
+def test_long_and_short_documents_have_the_same_chance():
+    draw = np.random.default_rng(8)
+    lengths, counts = np.unique(draw.integers(1, 3000, 5000), return_counts=True)
+    copies, taken = mixing.fit_lengths(lengths, counts, 0.4 * float(lengths @ counts))
+    assert copies == 0 and taken @ lengths == round(0.4 * (lengths @ counts))
+    fifths = np.array_split(np.arange(len(lengths)), 5)
+    assert all(abs(taken[k].sum() / counts[k].sum() - 0.4) < 0.02 for k in fifths)
+
+
+def test_stages_carry_columns_of_any_name(spark):
+    docs = _docs(spark, [" ".join(f"{k}x{j}" for j in range(30)) for k in range(8)]).select(
+        "*", *[F.lit(f"own {c}").alias(c) for c in ("toxic", "p_toxic", "removed_lines", "_row", "others", "a.b c")])
+    labels = spark.createDataFrame([(k, k % 2, 0) for k in range(8)], "doc_id long, quality int, toxic int")
+    with_labels = lambda *_: labels
+    given = Counter(map(str, docs.collect()))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "read_corpus", with_labels)
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            passed = stage(spark, docs, "")
+            assert passed.columns == docs.columns and Counter(map(str, passed.collect())) == given
+        mixed = corpus_pipeline.mixing(spark, docs, "")
+        assert mixed.columns == docs.columns and set(map(str, mixed.collect())) <= set(given)
+
+
 def test_stages_keep_rows_with_null_and_repeated_ids(spark):
     texts = [" ".join(f"{k}x{j}" for j in range(30)) for k in range(6)]
     rows = [(i, t, "one", 1, "x", "y") for i, t in zip((None, None, 1, 1, 2, 2), texts)] + [(2, texts[5], "one", 1, "x", "y")]
@@ -198,12 +238,23 @@ def test_segmentations_are_the_best(spark):
     assert [sum(scores[k, c.get(k, 0)] for k in range(5)) for _, c in best] == pytest.approx(sums[:3])
 
 
+def test_long_texts_without_spaces_are_segmented_quickly():
+    import os
+    import time
+
+    model, start = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), time.monotonic()
+    text = "".join(random.Random(7).choices("中文字符的一是不了人我在有他这", k=200_000))
+    found = model.segmentations(text, 3)
+    assert time.monotonic() - start < 30 and len(found) == 3
+    assert all(model.decode(np.array(ids)) == text[1:] for _, ids in found)
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
     import os
 
     from tokenizers import Tokenizer
 
-    texts = _texts() + ["it's <|endoftext|> É ΣΑΣ İi", "x..y,, z!?*a 12"]
+    texts = _texts() + ["it's <|endoftext|> É ΣΑΣ İi", "x..y,, z!?*a 12", "VALİLİĞİ. İ, aİ!"]
     write_token_files(_docs(spark, texts), str(tmp_path / "tokens"))
     found = {r.doc_id: r for r in read_token_files(spark, str(tmp_path / "tokens")).collect()}
     whole, at = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), 0
@@ -229,3 +280,9 @@ def test_toxic_texts_are_found_among_unseen_ones(spark):
                                       shard_documents, encode_texts])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(_docs(spark).limit(0)).count() == 0
+
+
+def test_large_buckets_are_compared_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates_module, "SLICE", 5)
+    test_near_duplicates_equal_brute_force(spark)
