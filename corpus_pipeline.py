@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.common import numbered, read_corpus, stored
+from gridcast.llm.common import numbered, packed, read_corpus, stored
 from gridcast.llm.line_quality import keep_good_documents
 from gridcast.llm.mixing import mix_documents
 from gridcast.llm.near_duplicates import near_duplicates
@@ -25,26 +25,28 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain doesn't call toxic."""
-    return find_toxic(docs, read_corpus(spark, folder, "labels")).where("not toxic").select(*docs.columns)
+    rows, columns = packed(docs, ("doc_id", "text"))
+    return find_toxic(rows, read_corpus(spark, folder, "labels")).where("not toxic").select(*columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id."""
     gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(stored(gone, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(gone, "duplicates"), "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weighted mix of sources takes them."""
-    rows = numbered(docs, "mixing-input")
+    rows, columns = packed(docs, ("doc_id", "source", "text"))
+    rows = numbered(rows, "mixing-input")
     copies = stored(mix_documents(rows, carried=("_row",)).where("copies > 0").select("_row", "copies"), "copies")
     repeated = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return rows.join(copies, "_row").withColumn("_copy", repeated).select(*docs.columns)
+    return rows.join(copies, "_row").withColumn("_copy", repeated).select(*columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Piece ids of every document, and its other best segmentations with all scores."""
-    return encode_texts(docs).select("doc_id", "source", "pieces", "scores", "changes")
+    return encode_texts(docs.select("doc_id", "source", "text")).select("doc_id", "source", "pieces", "scores", "changes")
 
 
 STAGES = [("quality rules", quality_rules), ("toxicity", toxicity), ("near duplicates", near_dedup),
