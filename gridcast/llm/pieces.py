@@ -82,7 +82,8 @@ class PieceModel:
             if total > best[end]:
                 best[end] = total
         # The pieces behind a place are a chain of links, which entries share; numbers settle ties.
-        heap, done, number = [(-best[size], 0, size, 0.0, None)], [], 0
+        # A place is left n times at most: the n best segmentations end in the n best from there on.
+        heap, done, number, left = [(-best[size], 0, size, 0.0, None)], [], 0, [n] * (size + 1)
         while heap:
             total, _, at, behind, link = heapq.heappop(heap)
             if at == 0:
@@ -94,6 +95,9 @@ class PieceModel:
                 if len(done) == n:
                     break
                 continue
+            if not left[at]:
+                continue
+            left[at] -= 1
             for ahead, score, start, ids in into[at]:
                 number -= 1
                 heapq.heappush(heap, (-(behind + ahead), number, start, behind + score, (ids, link)))
