@@ -21,7 +21,7 @@ from gridcast.operators.series import latest_per_key
 from gridcast.session import checkpoint_root, work_path
 
 DEFAULT_NAMESPACE = "gridcast"
-_UNFINISHED = "_unfinished"
+_UNFINISHED, _TAKEN_IN = "_unfinished", "_TAKEN_IN"
 
 
 def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> str:
@@ -31,17 +31,25 @@ def ensure_namespace(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) ->
     return namespace
 
 
-def replace_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Materialise `df` as `namespace.name`, replacing any earlier table, and scan it."""
+def replace_table(df: DataFrame, name: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Materialise `df` as `namespace.name` in place of any earlier table, and scan it.
+
+    The rows are written whole to a folder of their own before the name is switched to it.  So a job
+    that is stopped leaves the earlier table, and results that scan an earlier version keep theirs.
+    Earlier versions stay until the table's folder is emptied.
+    """
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     full = f"`{namespace}`.`{name}`"
-    location = work_path(spark, "warehouse", f"{namespace}.db", name)
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"{namespace}.{name}")
+    location = work_path(spark, "warehouse", f"{namespace}.db", name, uuid.uuid4().hex)
+    df.write.parquet(location)
+    version = spark.read.parquet(location)
+    if spark.catalog.tableExists(f"{namespace}.{name}") and spark.table(full).schema == version.schema:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(f"{namespace}.{name}", location, "parquet")
+    spark.catalog.refreshTable(full)
     return spark.table(full)
 
 
@@ -61,7 +69,13 @@ def _files(spark: SparkSession, path: str):
 def _unfinished_merges(spark: SparkSession, path: str) -> list[str]:
     """Folders of merged rows that a stopped job wrote whole but may not have put in place."""
     fs, jpath = _files(spark, f"{path}/{_UNFINISHED}/*/_SUCCESS")
-    return [s.getPath().getParent().toString() for s in fs.globStatus(jpath) or []]
+    found = [s.getPath().getParent().toString() for s in fs.globStatus(jpath) or []]
+    return [folder for folder in found if not file_exists(spark, f"{folder}/{_TAKEN_IN}")]
+
+
+def file_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _files(spark, path)
+    return fs.exists(jpath)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -101,8 +115,9 @@ def upsert_latest(
     existing = read_if_exists(spark, path, schema)
     merged_input = incoming
     aside = f"{path}/{_UNFINISHED}/{uuid.uuid4().hex}"
+    taken_in = _unfinished_merges(spark, path) if existing is not None else []
     if existing is not None:
-        for left in _unfinished_merges(spark, path):
+        for left in taken_in:
             incoming = incoming.unionByName(spark.read.schema(schema).parquet(left))
         # The increment feeds both the list of touched partitions and the merge.
         incoming = incoming.persist()
@@ -128,6 +143,10 @@ def upsert_latest(
          .parquet(path))
         if existing is not None:
             _files(spark, aside)[0].delete(_files(spark, aside)[1], True)
+        for left in taken_in:
+            # Its rows are in place now, so later merges pass over it.
+            fs, mark = _files(spark, f"{left}/{_TAKEN_IN}")
+            fs.createNewFile(mark)
     finally:
         if existing is not None:
             incoming.unpersist()

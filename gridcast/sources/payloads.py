@@ -42,13 +42,17 @@ FEED_MEASURES = {"planned": ("pro", "pre"), "actual": ("dem",)}
 JSONP_PATTERN = r"(?s)^\s*[A-Za-z_$][A-Za-z0-9_$.]*\((.*)\);\s*$"
 
 
+# Spark's parser accepts text that is no JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_single_json_document(text: Column) -> Column:
     """True when `text` is exactly one complete JSON value (whitespace around allowed).
 
     The text is read as the first of two array elements; text that ends the array early, or goes on
     after the value, loses the second.
     """
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end"]')), "array<string>", STRICT_JSON)
     return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == "#end"), F.lit(False))
 
 

@@ -115,9 +115,12 @@ def zone_hourly_stream(spark: SparkSession, landing: str, feeders_path: str, rea
         latest = R.latest_readings(batch, ["dem", "zone_code"]).withColumn("day", F.to_date("ts_local"))
         table = upsert_latest(latest, readings_path, R.READING_KEYS, R.ARRIVAL_ORDER,
                               ["ts_local", "dem", "zone_code", "day"], "day")
-        touched = latest.select("day").distinct()
-        current = table.join(touched, "day", "left_semi")
-        totals = zone_hour_totals(current, feeders).checkpoint(eager=True)
+        # One value for each day of the batch, so that the scan reads these days alone.
+        touched = [r.day for r in latest.select("day").distinct().collect() if r.day]
+        totals = zone_hour_totals(table.where(F.col("day").isin(touched)), feeders)
+        # A day whose readings were all withdrawn has no totals; a row without an hour replaces its old ones.
+        days = spark.createDataFrame([(day,) for day in touched], "day date")
+        totals = days.join(totals, "day", "left").select(*totals.columns).checkpoint(eager=True)
         (totals.repartitionByRange("day", "zone").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(totals_path))
         batch.unpersist()
@@ -128,6 +131,11 @@ def zone_hourly_stream(spark: SparkSession, landing: str, feeders_path: str, rea
     return _run(builder, available_now, timeout_s)
 
 
+def read_zone_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly totals that `zone_hourly_stream` keeps."""
+    return spark.read.parquet(path).where("hour_local is not null").select("zone", "hour_local", "mwh", "n_readings")
+
+
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame | None:
     schema = T.StructType([*ACTUAL_READINGS.fields, T.StructField("ts_local", T.TimestampNTZType()),
                            T.StructField("day", T.DateType())])

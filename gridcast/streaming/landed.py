@@ -63,4 +63,4 @@ def zone_hourly_demand_stream(spark: SparkSession, folder: str) -> DataFrame:
     _two_runs(spark, rows, "received_at", landing,
               lambda: jobs.zone_hourly_stream(spark, landing, feeders, readings, totals, quarantine, ckpt,
                                               files_per_trigger=2))
-    return spark.read.parquet(totals).select("zone", "hour_local", "mwh", "n_readings")
+    return jobs.read_zone_totals(spark, totals)

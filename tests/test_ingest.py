@@ -115,3 +115,10 @@ def test_only_whole_documents_and_exact_times_are_read(spark):
     row = spark.createDataFrame([("2021-10-01 10:00\n", "\tz1 \n")], "t string, z string").select(
         parse_local_ts("t"), normalized_zone("z")).first()
     assert tuple(row) == (None, "Z1")
+
+
+def test_numbers_that_json_lacks_are_malformed(spark):
+    texts = ['{"a": NaN}', '{"a": Infinity}', '{"a": -INF}', '{"a": 1.5e3}', '["NaN"]']
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, body string")
+    found = {r.k for r in rows.where(P.is_single_json_document(F.col("body"))).collect()}
+    assert found == {3, 4}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridcast.operators.readings import latest_readings
 from gridcast.plans import daily
 from gridcast.plans.daily_sql import DAILY_VALUES_CURRENT_SQL
 from gridcast.session import work_path
-from gridcast.sources.catalog import upsert_latest
+from gridcast.sources.catalog import _unfinished_merges, replace_table, upsert_latest
 from gridcast.sources.tables import read_table
 
 from .conftest import table_dir
@@ -51,3 +52,17 @@ def test_upsert_reads_only_touched_days_and_survives_a_stop(spark):
     rows((2, 2, 21, "b"), (3, 2, 30, "c")).select("k", "v", "day", "at").write.parquet(f"{path}/_unfinished/stopped")
     found = {tuple(r) for r in merge(rows((1, 3, 11, "a"))).select("k", "v").collect()}
     assert found == {(1, 11), (2, 21), (3, 30)}
+    # Rows that were taken in once are not merged again into every later increment.
+    merge(rows((2, 1, 5, "b")))
+    assert _unfinished_merges(spark, path) == []
+
+
+def test_a_failed_replacement_leaves_the_earlier_table(spark):
+    name = f"t{uuid.uuid4().hex}"
+    first = replace_table(spark.range(3), name)
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(5).withColumn("id", F.when(F.col("id") > 3, F.raise_error(F.lit("made up"))).otherwise(F.col("id"))), name)
+    assert spark.table(f"gridcast.{name}").count() == 3
+    assert replace_table(spark.range(7), name).count() == 7 and first.count() == 3
+    assert replace_table(spark.range(2).select(F.lit("x").alias("other")), name).columns == ["other"]
+    assert spark.table(f"gridcast.{name}").count() == 2
