@@ -1,10 +1,6 @@
-"""Per-series L2-regularised linear regression from grouped sufficient statistics.
+"""Per-series L2-regularised linear regression from moments that Spark sums.
 
-For each series the fit needs only means, population covariances of the
-features, their covariances with the label and the label's standard deviation.
-Spark computes those as one partial-plus-final aggregate per series, so a hot
-series is combined map-side and never lands in one task as raw rows.  The small
-linear solve then runs over the statistics table, one row per series, in
+The small linear solve runs over the table of moments, one row per series, in
 Arrow batches.
 
 The penalty follows the standardised form: with population covariance matrix
@@ -18,74 +14,52 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.models.moments import moment_arrays, moments
 from gridcast.session import ship_package
 
 
-def _stat_name(kind: str, i: int, j: int | None = None) -> str:
-    return f"_{kind}_{i}" if j is None else f"_{kind}_{i}_{j}"
-
-
-def sufficient_statistics(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
-    """One row per series: count, means, covariances and label deviation."""
-    p = len(features)
-    aggs = [F.count(F.lit(1)).alias("n_train"), F.avg(label).alias("_my"), F.stddev_pop(label).alias("_sy")]
-    for i, f in enumerate(features):
-        aggs.append(F.avg(f).alias(_stat_name("mx", i)))
-        aggs.append(F.covar_pop(f, label).alias(_stat_name("cy", i)))
-        for j in range(i, p):
-            aggs.append(F.covar_pop(f, features[j]).alias(_stat_name("cx", i, j)))
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def solve_ridge(stats: pd.DataFrame, p: int, reg: float) -> pd.DataFrame:
-    """Solve the standardised ridge systems of all rows at once."""
-    def table(kind: str) -> np.ndarray:
-        return np.stack([stats[_stat_name(kind, i)].to_numpy(float) for i in range(p)], axis=1)
-
-    cov = np.zeros((len(stats), p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[:, i, j] = cov[:, j, i] = stats[_stat_name("cx", i, j)]
-    deviation = stats["_sy"].to_numpy(float)[:, None]
+def solve_ridge(means: np.ndarray, cov: np.ndarray, reg: float) -> tuple[np.ndarray, np.ndarray]:
+    """Intercepts and coefficients of all series at once; the label is the last column of the moments."""
+    deviation = np.sqrt(cov[:, -1, -1])[:, None]
+    right, cov = cov[:, :-1, -1], cov[:, :-1, :-1]
     spread = np.einsum("rii->ri", cov)
     active = (spread > 0) & (deviation > 0)
     # An inactive feature gets the equation b = 0.
     cov = np.where(active[:, :, None] & active[:, None, :], cov, 0.0)
     added = np.where(active, spread * reg / np.where(deviation > 0, deviation, 1.0), 1.0)
-    right = np.where(active, table("cy"), 0.0)
-    coefs = np.linalg.solve(cov + added[:, :, None] * np.eye(p), right[:, :, None])[:, :, 0]
-    intercept = stats["_my"].to_numpy(float) - (table("mx") * coefs).sum(axis=1)
-    return pd.DataFrame({"intercept": intercept, **{f"coef_{i}": coefs[:, i] for i in range(p)}})
+    right = np.where(active, right, 0.0)
+    coefs = np.linalg.solve(cov + added[:, :, None] * np.eye(cov.shape[1]), right[:, :, None])[:, :, 0]
+    return means[:, -1] - (means[:, :-1] * coefs).sum(axis=1), coefs
 
 
-def fit_ridge(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
-              reg: float = 0.1, min_rows: int = 2) -> DataFrame:
-    """Model table: keys, n_train, intercept and `coef_<feature>` per series with at least `min_rows` rows."""
-    p = len(features)
-    ship_package(df.sparkSession)
-    stats = sufficient_statistics(df, keys, features, label).where(F.col("n_train") >= min_rows)
-    key_fields = [stats.schema[k] for k in keys]
-    schema = T.StructType([*key_fields, T.StructField("n_train", T.LongType()),
+def ridge_from_moments(table: DataFrame, keys: Sequence[str], features: Sequence[str], reg: float = 0.1,
+                       min_rows: int = 2) -> DataFrame:
+    """Model table: keys, n_train, intercept and `coef_<feature>` per series with at least `min_rows` rows.
+
+    `table` holds the moments of the features and then the label.
+    """
+    ship_package(table.sparkSession)
+    schema = T.StructType([*[table.schema[k] for k in keys], T.StructField("n_train", T.LongType()),
                            T.StructField("intercept", T.DoubleType()),
                            *[T.StructField(f"coef_{f}", T.DoubleType()) for f in features]])
 
     def solve(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            sol = solve_ridge(pdf, p, reg)
-            out = pdf[list(keys) + ["n_train"]].reset_index(drop=True)
-            out["intercept"] = sol["intercept"]
-            for i, f in enumerate(features):
-                out[f"coef_{f}"] = sol[f"coef_{i}"]
-            yield out
-
-    return stats.mapInPandas(solve, schema)
+        for batch in batches:
+            intercept, coefs = solve_ridge(*moment_arrays(batch, len(features) + 1), reg)
+            out = batch[list(keys)].assign(n_train=batch["n"], intercept=intercept)
+            yield out.assign(**{f"coef_{f}": coefs[:, i] for i, f in enumerate(features)})
+
+    return table.where(F.col("n") >= min_rows).mapInPandas(solve, schema)
+
+
+def fit_ridge(df: DataFrame, keys: Sequence[str], features: Sequence[str], label: str,
+              reg: float = 0.1, min_rows: int = 2) -> DataFrame:
+    """The same from training rows without nulls."""
+    return ridge_from_moments(moments(df, keys, [*features, label]), keys, features, reg, min_rows)
 
 
 def predict_linear(df: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str],

@@ -17,12 +17,13 @@ from gridcast.functions.timeparse import (
     wall_clock_epoch_seconds,
     weekday_name,
 )
-from gridcast.models.ridge import fit_ridge, predict_linear
+from gridcast.models.moments import merge_moments, moments, moments_schema
+from gridcast.models.ridge import fit_ridge, predict_linear, ridge_from_moments
 from gridcast.operators import metrics as M
 from gridcast.operators import readings as R
 from gridcast.operators import windows as W
 from gridcast.operators.series import ordered
-from gridcast.sources.catalog import source_key, upsert_latest
+from gridcast.sources.catalog import read_if_exists, source_key, upsert_latest
 from gridcast.sources.tables import ACTUAL_READINGS, PLANNED_READINGS, read_table, table_path
 from gridcast.session import work_path
 
@@ -172,9 +173,17 @@ def feature_rows(actual: DataFrame, planned: DataFrame) -> DataFrame:
     previous joined row's `pro` and `pre`.  Rows with `pro_lag1 > 0` remain,
     which also drops each feeder's first row.
     """
+    return lagged_features(joined_readings(actual, planned))
+
+
+def joined_readings(actual: DataFrame, planned: DataFrame) -> DataFrame:
+    """Current revisions of both feeds, paired by feeder and time."""
     a = R.latest_readings(actual, ["dem"]).select("feeder_id", "ts", "ts_local", "dem")
     p = R.latest_readings(planned, ["pro", "pre"]).select("feeder_id", "ts", "pro", "pre")
-    joined = a.join(p, ["feeder_id", "ts"])
+    return a.join(p, ["feeder_id", "ts"])
+
+
+def lagged_features(joined: DataFrame) -> DataFrame:
     w = ordered(["feeder_id"], "ts_local")
     feats = joined.select(
         "feeder_id", "ts", F.col("dem").alias("label"),
@@ -242,10 +251,10 @@ def model_store_reload(spark: SparkSession, folder: str) -> DataFrame:
     train = training_rows(feats)
     fitted = fit_ridge(train, ["feeder_id"], RIDGE_FEATURES, "label", reg=RIDGE_PENALTY).checkpoint()
     reloaded = store_models(fitted, work_path(spark, "models", "intraday_ridge_store"))
-    a = predict_linear(train, fitted, ["feeder_id"], RIDGE_FEATURES).select("feeder_id", "ts", "prediction")
-    b = predict_linear(train, reloaded, ["feeder_id"], RIDGE_FEATURES, out="prediction_reloaded") \
-        .select("feeder_id", "ts", "prediction_reloaded")
-    return a.join(b, ["feeder_id", "ts"])
+    both = predict_linear(predict_linear(train, fitted, ["feeder_id"], RIDGE_FEATURES)
+                          .select("feeder_id", "ts", *RIDGE_FEATURES, "prediction"),
+                          reloaded, ["feeder_id"], RIDGE_FEATURES, out="prediction_reloaded")
+    return both.select("feeder_id", "ts", "prediction", "prediction_reloaded")
 
 
 def run_intraday_regression(spark: SparkSession, actual_path: str, planned_path: str, out_root: str) -> DataFrame:
@@ -309,6 +318,56 @@ def stored_model_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return model_drift(features, root, WATCH_START)
 
 
+MOMENT_COLUMNS = [*RIDGE_FEATURES, "label"]
+
+
+def take_in_days(actual: DataFrame, planned: DataFrame, root: str, since: str, until: str | None = None) -> None:
+    """Store, for each feeder and day in [since, until), the moments that the ridge models need.
+
+    Earlier readings are not read: the first row of a day takes its lags from the last row stored for
+    an earlier day.  A day that is taken in again, with revised readings, replaces its moments; the day
+    after it must follow if its own lags are to change.
+    """
+    spark = actual.sparkSession
+    inside = (F.col("ts") >= since) & (F.col("ts") < until if until else F.lit(True))
+    day = F.substring("ts", 1, 10).alias("day")
+    joined = joined_readings(actual.where(inside), planned.where(inside)).checkpoint()
+    rows = joined
+    last_rows = read_if_exists(spark, f"{root}/last_rows", f"day string, {LAST_ROW}")
+    if last_rows is not None:
+        before = last_rows.where(F.col("day") < since).drop("day")
+        rest = F.struct(*[c for c in before.columns if c != "feeder_id"])
+        before = before.groupBy("feeder_id").agg(F.max_by(rest, "ts_local").alias("_last")).select("feeder_id", "_last.*")
+        rows = joined.unionByName(before)
+    train = training_rows(lagged_features(rows)).where(F.col("ts") >= since)
+    newest = F.max_by(F.struct("ts", "ts_local", "dem", "pro", "pre"), "ts_local").alias("_last")
+    for name, table in (("moments", moments(train.select("*", day), ["day", "feeder_id"], MOMENT_COLUMNS)),
+                        ("last_rows", joined.groupBy(day, "feeder_id").agg(newest).select("day", "feeder_id", "_last.*"))):
+        (table.repartition("day").write.partitionBy("day").option("partitionOverwriteMode", "dynamic")
+         .mode("overwrite").parquet(f"{root}/{name}"))
+
+
+# What is kept of a feeder's last reading of a day.
+LAST_ROW = "feeder_id long, ts string, ts_local timestamp_ntz, dem double, pro double, pre double"
+
+
+def refreshed_models(spark: SparkSession, root: str) -> DataFrame:
+    """The ridge models of all days taken in, from their moments alone."""
+    n = len(MOMENT_COLUMNS)
+    days = spark.read.schema(moments_schema("day string, feeder_id long", n)).parquet(f"{root}/moments")
+    merged = merge_moments(days, ["feeder_id"], n)
+    return ridge_from_moments(merged, ["feeder_id"], RIDGE_FEATURES, RIDGE_PENALTY)
+
+
+def intraday_ridge_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feeder's intraday model, first of the days before November, then with the later days taken in."""
+    root = work_path(spark, "jobs", "ridge_refresh", source_key(folder))
+    actual, planned = _actual(spark, folder), _planned(spark, folder)
+    take_in_days(actual, planned, root, "", WATCH_START)
+    take_in_days(actual, planned, root, WATCH_START)
+    return refreshed_models(spark, root).select(*MODEL_COLUMNS)
+
+
 def planned_vs_actual_error(spark: SparkSession, folder: str) -> DataFrame:
     """How far the schedule (pro) and the forecast (pre) were from measured demand, per feeder and hour.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.plans import intraday
 from gridcast.plans import intraday_sql as S
@@ -83,6 +84,33 @@ def test_drift_report_scores_later_days_with_models_of_the_earlier_ones(spark):
     assert len(found) == expected > 0
 
 
+def test_new_days_update_the_models_without_the_old_readings(spark, tmp_path):
+    folder, root = table_dir("sf0.001"), str(tmp_path)
+    actual, planned = (spark.read.parquet(f"{folder}/{t}_readings.parquet") for t in ("actual", "planned"))
+    cuts = ["", "2021-11-03", "2021-11-04", "2021-11-20", None]
+    for since, until in [*zip(cuts, cuts[1:]), ("2021-11-04", "2021-11-20")]:
+        # Only the new days are handed over; one step is taken twice.
+        new = (F.col("ts") >= since) & (F.col("ts") < (until or "9"))
+        intraday.take_in_days(actual.where(new), planned.where(new), root, since, until)
+    found = intraday.refreshed_models(spark, root).toPandas().set_index("feeder_id").sort_index()
+    whole = intraday.intraday_ridge_fit(spark, folder).toPandas().set_index("feeder_id").sort_index()
+    assert len(whole) and (found.index == whole.index).all() and (found["n_train"] == whole["n_train"]).all()
+    np.testing.assert_allclose(found[whole.columns], whole, rtol=1e-6, atol=1e-9)
+
+
+def test_in_sample_scores_follow_the_stored_models(spark):
+    folder = table_dir("sf0.001")
+    scores = intraday.intraday_ridge_score_in_sample(spark, folder).toPandas()
+    models = intraday.intraday_regression_job(spark, folder).toPandas().set_index("feeder_id")
+    rows = intraday.training_rows(intraday.intraday_feature_table(spark, folder)).toPandas()
+    both = rows[rows["feeder_id"].isin(models.index)].merge(scores, on=["feeder_id", "ts"])
+    assert len(both) == len(scores) > 0 and (both["label_x"] == both["label_y"]).all()
+    for feeder, g in both.groupby("feeder_id"):
+        b0, b = _numpy_ridge(g[["pro_lag1", "pre_lag1", "hour"]].to_numpy(float), g["label_x"].to_numpy(float))
+        np.testing.assert_allclose(g["prediction"], b0 + g[["pro_lag1", "pre_lag1", "hour"]].to_numpy(float) @ b, rtol=1e-6)
+        np.testing.assert_allclose(models.loc[feeder, "intercept"], b0, rtol=1e-6, atol=1e-6)
+
+
 def test_model_store_reload_is_exact(spark):
     out = intraday.model_store_reload(spark, table_dir("sf0.001")).toPandas()
     assert len(out) > 0
@@ -116,8 +144,6 @@ def test_zone_moving_average_blocks_equal_plain_window(spark, block_rows):
 
 
 def test_pooled_pipeline_matches_closed_form(spark):
-    from pyspark.sql import functions as F
-
     from gridcast.models.pipeline import coefficients, fit_pooled_ridge
     from gridcast.models.ridge import fit_ridge
 
