@@ -15,7 +15,7 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _ROOT_NAME = "gridcast"
@@ -43,6 +43,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), _ROOT_NAME, *parts])
 
 
+def tasks_for(series: DataFrame, per_task: int) -> int:
+    """How many tasks to spread work over that takes time by series (feeder_id), not by bytes.
+
+    At least one a core; with many feeders, no task holds more than about `per_task`, so a lost task
+    costs little.
+    """
+    cores = max(series.sparkSession.sparkContext.defaultParallelism, 1)
+    return max(cores, -(-series.select("feeder_id").distinct().count() // per_task))
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -125,9 +125,18 @@ def land_responses(responses: DataFrame, path: str) -> DataFrame:
     return responses.sparkSession.read.parquet(path)
 
 
+def parse_document(text: str | None) -> object:
+    """The value of a whole JSON document; a ValueError for anything else, `NaN` and `Infinity` included."""
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is no JSON")
+
+    return json.loads(text or "", parse_constant=refuse)
+
+
 def _is_document(status: int | None, body: str | None) -> bool:
     try:
-        return status == 200 and json.loads(body or "") is not None
+        return status == 200 and parse_document(body) is not None
     except ValueError:
         return False
 
