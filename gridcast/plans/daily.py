@@ -13,6 +13,7 @@ so a feeder's partition stays small however many feeders there are.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -334,16 +335,17 @@ def regular_grid_fill(spark: SparkSession, folder: str) -> DataFrame:
 PERIOD = 7
 
 
-def decompose(grid: DataFrame, period: int = PERIOD) -> DataFrame:
+def decompose(grid: DataFrame, period: int = PERIOD, keep: Sequence[str] = ()) -> DataFrame:
     """Classical additive decomposition on a complete daily grid.
 
     trend: centred mean of `period` rows (NULL near the ends); seasonal: the
     per-phase mean of values - trend, centred to sum to zero; residual: the rest.
+    Columns named in `keep` are carried along.
     """
     half = period // 2
     w = ordered(KEYS, TS)
     allw = whole(KEYS, TS)
-    g = grid.select("feeder_id", "times", "values",
+    g = grid.select("feeder_id", "times", "values", *keep,
                     F.datediff("times", F.min("times").over(allw)).alias("g"))
     centred = w.rowsBetween(-half, half)
     g = g.select("*", F.when(F.count("values").over(centred) == period,
@@ -358,7 +360,7 @@ def decompose(grid: DataFrame, period: int = PERIOD) -> DataFrame:
     seasonal = F.when(F.col("_raw_n") == period, F.col("raw") - F.col("_raw_mean"))
     g = g.withColumn("seasonal", seasonal)
     return g.select("feeder_id", "times", "values", "trend", "seasonal",
-                    (F.col("values") - F.col("trend") - F.col("seasonal")).alias("residual"))
+                    (F.col("values") - F.col("trend") - F.col("seasonal")).alias("residual"), *keep)
 
 
 def classical_decomposition(spark: SparkSession, folder: str) -> DataFrame:
