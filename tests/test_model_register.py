@@ -9,7 +9,7 @@ import pytest
 
 from gridcast.models import nets, register
 from gridcast.models import training as TR
-from gridcast.models.pooled import fit_pooled, train_rounds
+from gridcast.models.pooled import _draw, fit_pooled, train_rounds
 from gridcast.plans import arima, leaderboard, neural
 from gridcast.plans.daily import in_holdout
 from gridcast.operators.series import daily_series
@@ -53,6 +53,12 @@ def test_pooled_network_is_the_same_on_any_number_of_tasks(spark, few_epochs):
     assert [(r.round, r.n_windows, r.loss) for r in found] == [(r.round, r.n_windows, r.loss) for r in one]
 
 
+def test_a_round_has_the_same_order_of_windows_in_any_process():
+    orders = [_draw("all rounds", 51, 7, 20, k).permutation(20).tolist() for k in range(5)]
+    assert _draw("only the last", 51, 7, 20, 4).permutation(20).tolist() == orders[4]
+    assert [_draw("all rounds", 51, 7, 20, k).permutation(20).tolist() for k in (2, 4)] == [orders[2], orders[4]]
+
+
 def test_pooled_weights_are_the_weighted_average_of_the_series():
     draw, spec = np.random.default_rng(1), nets.NetSpec("mlp", 4, 8, "mse", 1e-2, 1)
     shards = {k: (draw.normal(size=(n, 4)), draw.normal(size=n)) for k, n in enumerate((20, 50, 20))}
