@@ -67,25 +67,29 @@ class PieceModel:
 
     def segmentations(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The n best segmentations of a string with their scores, best first."""
-        edges = [(last + 1, *piece) for last, piece in self.matches.iter(unit)]
+        edges = self.matches.iter(unit)
         if not self.single.issuperset(unit):
-            edges += [(k + 1, 1, BYTE_SCORE * len(c.encode()), tuple(self.bytes[b] for b in c.encode()))
-                      for k, c in enumerate(unit) if c not in self.single]
+            edges = [*edges, *((k, (1, BYTE_SCORE * len(c.encode()), tuple(self.bytes[b] for b in c.encode())))
+                               for k, c in enumerate(unit) if c not in self.single)]
             edges.sort()
         size = len(unit)
         best: list[float] = [0.0] + [-math.inf] * size
         into: list[list] = [[] for _ in best]
-        for end, length, score, ids in edges:
-            start = end - length
+        for last, (length, score, ids) in edges:
+            start = last + 1 - length
             total = best[start] + score
-            into[end].append((total, score, start, ids))
-            if total > best[end]:
-                best[end] = total
+            into[last + 1].append((total, score, start, ids))
+            if total > best[last + 1]:
+                best[last + 1] = total
         # The pieces behind a place are a chain of links, which entries share; numbers settle ties.
         # A place is left n times at most: the n best segmentations end in the n best from there on.
-        heap, done, number, left = [(-best[size], 0, size, 0.0, None)], [], 0, [n] * (size + 1)
-        while heap:
-            total, _, at, behind, link = heapq.heappop(heap)
+        # Each entry leads to a segmentation with its total, so those below the n best totals met are left out.
+        heap, done, number, left = [], [], 0, [n] * (size + 1)
+        totals, least = [-math.inf] * (n - 1) + [best[size]], -math.inf
+        entry = (-best[size], 0, size, 0.0, None)
+        while entry:
+            total, _, at, behind, link = entry
+            entry = None
             if at == 0:
                 path: list[int] = []
                 while link:
@@ -94,13 +98,28 @@ class PieceModel:
                 done.append((-total, tuple(path)))
                 if len(done) == n:
                     break
-                continue
-            if not left[at]:
-                continue
-            left[at] -= 1
-            for ahead, score, start, ids in into[at]:
-                number -= 1
-                heapq.heappush(heap, (-(behind + ahead), number, start, behind + score, (ids, link)))
+            elif left[at]:
+                left[at] -= 1
+                for ahead, score, start, ids in into[at]:
+                    ahead += behind
+                    if ahead < least:
+                        continue
+                    number -= 1
+                    other = (-ahead, number, start, behind + score, (ids, link))
+                    if entry is None:
+                        entry = other
+                        continue
+                    if other < entry:
+                        entry, other = other, entry
+                    heapq.heappush(heap, other)
+                    if -other[0] > totals[0]:
+                        totals[0] = -other[0]
+                        totals.sort()
+                        # Sums of the same scores in another order differ by less than this.
+                        least = totals[0] - 1e-6
+            # The best way on is mostly the best of all, and then needs no place in the heap.
+            if heap and (entry is None or heap[0] < entry):
+                entry = heapq.heapreplace(heap, entry) if entry else heapq.heappop(heap)
         return done
 
     def decode(self, ids: np.ndarray) -> str:

@@ -238,6 +238,18 @@ def test_segmentations_are_the_best(spark):
     assert [sum(scores[k, c.get(k, 0)] for k in range(5)) for _, c in best] == pytest.approx(sums[:3])
 
 
+def test_search_leaves_out_what_cannot_be_among_the_best(monkeypatch):
+    import os
+
+    from gridcast.llm import pieces
+
+    model, pushed, push = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), [], pieces.heapq.heappush
+    monkeypatch.setattr(pieces.heapq, "heappush", lambda heap, entry: pushed.append(entry) or push(heap, entry))
+    text = "".join(random.Random(7).choices("etaoinshr", k=300))
+    assert len(model.segmentations(text, 3)) == 3
+    assert len(pushed) < 100
+
+
 def test_long_texts_without_spaces_are_segmented_quickly():
     import os
     import time
