@@ -46,3 +46,12 @@ def test_totals_of_withdrawn_readings_go(spark, tmp_path):
         jobs.zone_hourly_stream(spark, paths[0], f"{table_dir('sf0.001')}/feeders.parquet", *paths[1:])
         counts.append(jobs.read_zone_totals(spark, paths[2]).count())
     assert counts == [1, 0]
+
+
+def test_every_trigger_has_a_file_for_each_core(spark, tmp_path):
+    rows = spark.range(4000).select(F.timestamp_seconds("id").alias("at"))
+    landing, files = tmp_path / "landing", []
+    landed._two_runs(spark, rows, "at", str(landing), 2, files.append)
+    cores = spark.sparkContext.defaultParallelism
+    assert files == [cores, cores]
+    assert len(list(landing.glob("*.parquet"))) == 2 * 2 * cores
